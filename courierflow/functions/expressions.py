@@ -29,14 +29,25 @@ def idiv(a: Column, b: int | Column) -> Column:
     return F.call_function("div", a, b_col)
 
 
-def haversine_miles(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
-                    rules: Rules = DEFAULT_RULES) -> Column:
-    """Great-circle distance in miles. ``h`` is capped at 1 because rounding can push it
-    just above, where ``asin`` is undefined."""
+def _half_angle_asin(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """``asin(sqrt(h))`` of the haversine formula. ``h`` is capped at 1 because rounding
+    can push it just above, where ``asin`` is undefined."""
     dlat = F.radians(lat2) - F.radians(lat1)
     dlng = F.radians(lng2) - F.radians(lng1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * rules.earth_radius_miles) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    return F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def haversine_miles(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
+                    rules: Rules = DEFAULT_RULES) -> Column:
+    """Great-circle distance in miles: ``2 * R * asin(sqrt(h))``."""
+    return F.lit(2 * rules.earth_radius_miles) * _half_angle_asin(lat1, lng1, lat2, lng2)
+
+
+def haversine_metres(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
+                     rules: Rules = DEFAULT_RULES) -> Column:
+    """Great-circle distance in metres: ``2 * R * metres_per_mile * asin(sqrt(h))``."""
+    return F.lit(2 * rules.earth_radius_miles * rules.metres_per_mile) * _half_angle_asin(lat1, lng1, lat2, lng2)
 
 
 def tod_from_text(text: Column) -> Column:
