@@ -1,0 +1,63 @@
+"""Versioned tables that carry state between micro-batches of ``foreachBatch`` jobs.
+
+A micro-batch writes the new version of a table under ``<root>/v=<batch_id>``.
+It reads the newest version OLDER than its own batch id, so when Spark replays
+a batch after a failure, the replay starts from the same input and overwrites
+the same version: no event is applied twice. Versions live in a shared folder
+(by default under ``spark.checkpoint.dir``), so a lost executor or driver host
+loses nothing.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from courierflow.session import ensure_checkpoint_dir
+
+
+def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The folder of one streaming job: its Spark checkpoint and its state tables."""
+    return root or os.path.join(ensure_checkpoint_dir(spark), "courierflow-streams", f"{name}-{uuid.uuid4().hex}")
+
+
+def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None):
+    """A file stream over the Parquet files of one table in a data folder."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(data_dir)
+
+
+class StateTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete version (older than ``before`` if given), or an empty table."""
+        versions = [v for v in self._versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={versions[-1]}"))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            os.path.join(self.root, f"v={version}"))
