@@ -25,8 +25,9 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None):
-    """A file stream over the Parquet files of one table in a data folder."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """A file stream over the Parquet files of one table in a data folder: ``<table>.parquet``
+    and any later files ``<table>-<part>.parquet`` that land beside it."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(data_dir)
