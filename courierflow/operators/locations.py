@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions.expressions import epoch_seconds
-from courierflow.sources.logs import distinct_events
 
 PING, SHIFT_END = 0, 1
 
@@ -22,15 +21,18 @@ def position_events(pings: DataFrame, requests: DataFrame | None) -> DataFrame:
     """Pings and shift ends as one event stream ``(courier_id, t, kind, seq, lat, lng, present)``.
 
     ``present`` is false for a removal; at the same second pings come before shift ends.
+    Copies of a delivered event are identical rows with the same ordering key, so the
+    last-event aggregate is the same with or without them: no shuffle is spent on
+    removing them first.
     """
-    p = distinct_events(pings).select(
+    p = pings.select(
         "courier_id", F.col("timestamp").alias("t"), F.lit(PING).alias("kind"), "seq",
         F.col("location.lat").alias("lat"), F.col("location.lng").alias("lng"),
         F.col("location").isNotNull().alias("present"),
     )
     if requests is None:
         return p
-    ends = distinct_events(requests.filter(F.col("kind") == "end_shift")).select(
+    ends = requests.filter(F.col("kind") == "end_shift").select(
         "courier_id", epoch_seconds(F.col("ts")).alias("t"), F.lit(SHIFT_END).alias("kind"), "seq",
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"),
         F.lit(False).alias("present"),
