@@ -24,7 +24,7 @@ def date_lit(value: _dt.date | str) -> Column:
 
 
 def idiv(a: Column, b: int | Column) -> Column:
-    """Integer division truncating toward zero, like SQL ``div`` and Rust's ``/`` on integers."""
+    """Integer division truncating toward zero, like SQL ``div``."""
     b_col = b if isinstance(b, Column) else F.lit(b).cast("long")
     return F.call_function("div", a, b_col)
 

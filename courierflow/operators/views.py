@@ -102,7 +102,7 @@ ORDER_COLUMNS = (
 def restaurant_orders(orders: DataFrame, shifts: DataFrame, couriers: DataFrame, sort: bool = True) -> DataFrame:
     """Every order with its courier if any (through its shift), oldest first.
 
-    There is no status filter: the original view's filter was always true.
+    There is no status filter: restaurants see every order here.
     """
     s = shifts.select(F.col("id").alias("session_id"), F.col("courier_id").alias("shift_courier_id"))
     c = couriers.select(

@@ -1,7 +1,7 @@
 """Jobs over the snapshot tables of a data folder: listings, lookups and boards.
 
 Each job takes a session and the folder holding the tables, plus its parameters,
-and returns a DataFrame; nothing is collected to the driver.
+and returns a DataFrame; nothing is collected to Spark's driver.
 """
 
 from __future__ import annotations

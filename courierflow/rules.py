@@ -71,8 +71,8 @@ class Rules:
     page_size: int = 100
     # Late data accepted by the streaming jobs.
     watermark: str = "10 minutes"
-    # Card orders need a card terminal; set True to use the inverted test as literally written
-    # in the original stored procedure (couriers with a terminal are refused card orders).
+    # Card orders need a card terminal; set True for the inverted test, under which couriers
+    # with a terminal are refused card orders.
     literal_terminal_check: bool = False
     # Upper bound of assignment rounds in the exclusive dispatch; exceeding it raises.
     max_dispatch_rounds: int = 10000
