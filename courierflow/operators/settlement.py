@@ -1,9 +1,9 @@
 """Weekly settlement with restaurants.
 
-Rather than one query per restaurant and measure, one scan of the orders feeds one conditional aggregate (partial
-on the map side, so a restaurant with a large share of the orders does not
-overload one task), and restaurants are joined afterwards so that idle and
-deleted ones still get a row of zeros.
+Rather than one query per restaurant and measure, one scan of the orders feeds
+one conditional aggregate (partial on the map side, so a restaurant with a large
+share of the orders does not overload one task), and restaurants are joined
+afterwards so that idle and deleted ones still get a row of zeros.
 """
 
 from __future__ import annotations
