@@ -65,3 +65,23 @@ def test_landing_writes_each_seq_once(spark):
     landed = streams.land_courier_pings(spark, d, root, max_files=1)
     src = spark.read.parquet(os.path.join(sf_dir("odd"), "courier_pings.parquet"))
     assert landed.count() == src.select("seq").distinct().count() == landed.select("seq").distinct().count()
+
+
+def test_weekly_settlement_stream_equals_batch_for_closed_weeks(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from courierflow.functions.expressions import ts_lit
+    from courierflow.operators import settlement
+    from courierflow.sources.tables import Tables
+
+    d = sf_dir("sf0.01")
+    got = streams.stream_weekly_settlement(spark, d, tempfile.mkdtemp(prefix="courierflow-stream-"))
+    t = Tables(spark, d)
+    known = t.restaurants.select(F.col("id").alias("restaurant_id"))
+    want = settlement.settlement_by_week(t.delivery_orders.join(known, "restaurant_id", "left_semi"), None, None)
+    latest = t.delivery_orders.agg(F.max("finalize_datetime")).first()[0]
+    watermark = latest - dt.timedelta(minutes=10)
+    closed = want.filter(F.date_add("week_start", 7).cast("timestamp_ntz") <= ts_lit(watermark))
+    assert rows(got) == rows(closed.select(*got.columns))
