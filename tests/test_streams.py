@@ -85,3 +85,25 @@ def test_weekly_settlement_stream_equals_batch_for_closed_weeks(spark):
     watermark = latest - dt.timedelta(minutes=10)
     closed = want.filter(F.date_add("week_start", 7).cast("timestamp_ntz") <= ts_lit(watermark))
     assert rows(got) == rows(closed.select(*got.columns))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_status_stream_equals_fold_of_commands_behind_watermark(spark, sf):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from courierflow.functions.expressions import ts_lit
+    from courierflow.operators import lifecycle
+    from courierflow.sources.tables import Tables
+
+    d = sf_dir(sf)
+    t = Tables(spark, d)
+    got = streams.stream_order_status(spark, split_copy(d, ("order_commands",)),
+                                      tempfile.mkdtemp(prefix="courierflow-stream-"))
+    latest = t.order_commands.agg(F.max("ts")).first()[0]
+    behind = t.order_commands.filter(F.col("ts") <= ts_lit(latest - dt.timedelta(minutes=10)))
+    folded = lifecycle.fold_orders(t.delivery_orders, t.couriers_approvals, behind)
+    touched = behind.select(F.col("order_id").alias("id")).distinct()
+    want = lifecycle.orders_after(folded).join(touched, "id", "left_semi").select(*got.columns)
+    assert rows(got) == rows(want)
