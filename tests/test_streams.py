@@ -107,3 +107,18 @@ def test_order_status_stream_equals_fold_of_commands_behind_watermark(spark, sf)
     touched = behind.select(F.col("order_id").alias("id")).distinct()
     want = lifecycle.orders_after(folded).join(touched, "id", "left_semi").select(*got.columns)
     assert rows(got) == rows(want)
+
+
+def test_courier_totals_stream_equals_batch(spark):
+    d = sf_dir("odd")
+    got = streams.stream_courier_totals(spark, split_copy(d, ("courier_rating", "order_commands")),
+                                        tempfile.mkdtemp(prefix="courierflow-stream-"))
+    rates = {r["id"]: r for r in lifecycle_jobs.courier_rating_totals(spark, d).collect()}
+    money = {r["id"]: r for r in lifecycle_jobs.apply_log_to_couriers(spark, d).collect()}
+    assert got.count() > 0
+    for r in got.collect():
+        c = r["courier_id"]
+        assert (r["current_rate_amount"], r["current_rate_count"]) == (
+            rates[c]["current_rate_amount"], rates[c]["current_rate_count"])
+        assert (r["is_in_order"], r["salary"], r["cash"], r["term"]) == (
+            money[c]["is_in_order"], money[c]["salary"], money[c]["cash"], money[c]["term"])
