@@ -29,9 +29,13 @@ from courierflow.llm.hashing import mixed, part_hashes, prefix_sums
 from courierflow.llm.scratch import stored
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 #: Bytes handled at once; a longer text is handled in overlapping pieces.
 PIECE_BYTES = 1 << 20
+#: Bytes of contexts that a task refines together, unless one anchor has more.
+TASK_BYTES = 16 << 20
+#: Anchors with more runs than this are refined with one row per string.
+MANY_CONTEXTS = 50_000
 _AT = np.uint64((1 << 21) - 1)
 
 
@@ -93,70 +97,140 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(s) for s in out]
 
 
-def _columns(parts: list[tuple], names: list[str], repeated: dict[str, pa.Array]) -> pa.RecordBatch:
-    """``parts``: a row number and arrays of equal length; ``repeated`` columns are taken by row number."""
-    rows = np.concatenate([np.full(len(p[1]), p[0]) for p in parts])
+def _rows(parts: list[tuple], names: list[str], batch: pa.RecordBatch, repeated: list[str]) -> pa.RecordBatch:
+    """``parts``: a row of ``batch`` and arrays of equal length; the ``repeated`` columns are taken from the row."""
+    rows = pa.array(np.concatenate([np.full(len(p[1]), p[0]) for p in parts]))
     own = [np.concatenate([p[k] for p in parts]) for k in range(1, len(parts[0]))]
-    own = [a.view(np.int64) if a.dtype == np.uint64 else a.astype(np.int32) for a in own]
-    taken = [column.take(pa.array(rows)) for column in repeated.values()]
-    return pa.RecordBatch.from_arrays([*map(pa.array, own), *taken], [*names, *repeated])
+    own = [pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in own]
+    return pa.RecordBatch.from_arrays([*own, *(batch.column(c).take(rows) for c in repeated)], [*names, *repeated])
 
 
-def _run_rows(docs: DataFrame) -> DataFrame:
+def _schema(docs: DataFrame, keys: list[str]) -> str:
+    return ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
+
+
+def _run_rows(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per run; ``at`` holds its first offset and, in the last seven bits, how many strings follow from it."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for i, text in enumerate(batch.column("text")):
-                parts += [(i, *run) for run in runs(np.frombuffer((text.as_py() or "").encode(), np.uint8))]
+            parts = [(i, anchor, content, start.astype(np.int64) << 7 | strings)
+                     for i, text in enumerate(batch.column("text"))
+                     for anchor, content, start, strings in runs(np.frombuffer((text.as_py() or "").encode(), np.uint8))]
             if parts:
-                yield _columns(parts, ["anchor", "content", "start", "strings"],
-                               {"id": batch.column("id"), "version": batch.column("version")})
+                yield _rows(parts, ["anchor", "content", "at"], batch, keys)
 
-    return docs.mapInArrow(
-        split, f"anchor bigint, content bigint, start int, strings int, id {_kind(docs)}, version bigint")
+    return docs.mapInArrow(split, f"anchor bigint, content bigint, at bigint, {_schema(docs, keys)}")
 
 
-def _kind(docs: DataFrame) -> str:
-    return docs.schema["id"].dataType.simpleString()
+def _contexts(docs: DataFrame, open_runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The bytes of the runs that are still open."""
+    wanted = open_runs.groupBy(keys).agg(F.collect_list(F.struct("anchor", "at")).alias("runs"))
+    texts = _joined(docs, wanted, keys, "inner").select(*keys, "text", "runs")
 
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (text, found) in enumerate(zip(batch.column("text"), batch.column("runs"))):
+                data, found = text.as_py().encode(), found.values
+                starts = found.field("at").to_numpy() >> 7
+                ends = starts + (found.field("at").to_numpy() & 127) + LENGTH - 1
+                repeated = [batch.column(k).take(pa.array(np.full(len(starts), i))) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [found.field("anchor"), pa.array(starts), pa.array([data[a:b] for a, b in zip(starts, ends)]),
+                     *repeated], ["anchor", "start", "bytes", *keys])
+
+    return texts.mapInArrow(take, f"anchor bigint, start bigint, bytes binary, {_schema(docs, keys)}")
+
+
+def _joined(docs: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    other = other.withColumnsRenamed({k: f"{k}_of" for k in keys})
+    return docs.join(other, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys], how)
+
+
+def repeats_among(contexts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ranges of each context whose strings occur in an earlier one: its number, first offsets and ends."""
+    data = np.frombuffer(b"".join(contexts), np.uint8)
+    bounds = np.cumsum([0, *map(len, contexts)])
+    counts = np.diff(bounds) - LENGTH + 1
+    starts = np.repeat(bounds[:-1] - np.cumsum([0, *counts[:-1]]), counts) + np.arange(counts.sum())
+    buckets = refined_buckets(data)[starts]
+    order = np.argsort(buckets, kind="stable")
+    again = np.zeros(len(buckets), bool)
+    again[order[1:]] = buckets[order[1:]] == buckets[order[:-1]]
+    # Ranges end where the flag changes or a context ends.
+    owner = np.repeat(np.arange(len(contexts)), counts)
+    change = np.concatenate([[True], (again[1:] != again[:-1]) | (owner[1:] != owner[:-1]), [True]])
+    edges = np.flatnonzero(change)
+    first, last = edges[:-1][again[edges[:-1]]], edges[1:][again[edges[:-1]]] - 1
+    local = starts - bounds[owner]
+    for i, a, b in zip(owner[first].tolist(), local[first].tolist(), (local[last] + LENGTH).tolist()):
+        yield i, a, b
+
+
+def _refined(contexts: DataFrame, keys: list[str]) -> DataFrame:
+    """Repeated ranges of contexts. All contexts of an anchor meet in one task, in the order of the corpus."""
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
 
-def _refined_rows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """The bucket of every string in the runs that are still open."""
-    wanted = open_runs.groupBy("id", "version").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    texts = docs.join(wanted.withColumnsRenamed({"id": "of", "version": "v"}),
-                      F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("v")))
+        def resolved() -> pa.RecordBatch:
+            found = list(repeats_among([r["bytes"] for r in rows])) if rows else []
+            own = pa.array([i for i, _, _ in found], pa.int64())
+            starts = np.array([rows[i]["start"] for i, _, _ in found], np.int64)
+            values = [pa.array(starts + np.array([f[k] for f in found], np.int64)) for k in (1, 2)]
+            ids = [pa.array([r[k] for r in rows], kinds[k]).take(own) for k in keys]
+            return pa.RecordBatch.from_arrays([*values, *ids], ["start", "end", *keys])
 
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, last, kinds = 0, None, {}
+        for batch in batches:
+            kinds = {k: batch.schema.field(k).type for k in keys}
+            for row in batch.to_pylist():
+                place = [row["anchor"], row["start"], *(row[k] for k in keys)]
+                if place == last:  # the row of a document that occurs twice
+                    continue
+                if size > TASK_BYTES and row["anchor"] != last[0]:
+                    yield resolved()
+                    rows, size = [], 0
+                rows.append(row)
+                size, last = size + len(row["bytes"]), place
+        if rows:
+            yield resolved()
+
+    schema = f"start bigint, end bigint, {_schema(contexts, keys)}"
+    return contexts.repartition("anchor").sortWithinPartitions("anchor", *keys, "start").mapInArrow(refine, schema)
+
+
+def _refined_by_rows(contexts: DataFrame, keys: list[str]) -> DataFrame:
+    """The same for anchors with very many contexts: one row per string, so that buckets are spread over tasks."""
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for i, (text, found) in enumerate(zip(batch.column("text"), batch.column("runs"))):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                # Neighbouring runs are refined together.
-                for start, end in merged([(r["start"], r["start"] + r["strings"]) for r in found.as_py()]):
-                    parts.append((i, refined_buckets(data[start:end + LENGTH - 1]), np.arange(start, end)))
+            for i, (data, start) in enumerate(zip(batch.column("bytes"), batch.column("start"))):
+                buckets = refined_buckets(np.frombuffer(data.as_py(), np.uint8))
+                parts.append((i, buckets, start.as_py() + np.arange(len(buckets))))
             if parts:
-                yield _columns(parts, ["bucket", "start"],
-                               {"id": batch.column("id"), "version": batch.column("version")})
-
-    return texts.select("id", "version", "text", "runs").mapInArrow(
-        refine, f"bucket bigint, start int, id {_kind(docs)}, version bigint")
-
-
-_PLACE = "struct(id, version, start)"
-
-
-def _repeated_spans(docs: DataFrame) -> DataFrame:
-    """``id``, ``version`` and the byte ranges that stand earlier in the corpus."""
-    rows = _run_rows(docs).selectExpr(
-        "*", f"min({_PLACE}) OVER (PARTITION BY anchor, content) < {_PLACE} AS again",
-        "min(content) OVER (PARTITION BY anchor) < max(content) OVER (PARTITION BY anchor) AS differ")
-    rows = stored(rows.where("again OR differ").drop("anchor", "content"))
-    whole = rows.where("again").selectExpr("id", "version", "start", f"start + strings - 1 + {LENGTH} AS end")
-    single = _refined_rows(docs, rows.where("NOT again")).selectExpr(
-        "id", "version", "start", f"min({_PLACE}) OVER (PARTITION BY bucket) < {_PLACE} AS again")
-    single = single.where("again").selectExpr("id", "version", "start", f"start + {LENGTH} AS end")
-    # A document has at most one range per byte.
-    return whole.union(single).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                yield _rows(parts, ["bucket", "start"], batch, keys)
+
+    rows = contexts.mapInArrow(expand, f"bucket bigint, start bigint, {_schema(contexts, keys)}")
+    place = f"struct({', '.join(keys)}, start)"
+    first = rows.groupBy("bucket").agg(F.min(F.expr(place)).alias("first"))
+    return rows.join(first, "bucket").where(f"first < {place}").selectExpr("start", f"start + {LENGTH} AS end", *keys)
+
+
+def _repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """For each document the byte ranges that stand earlier in the corpus."""
+    place = f"struct({', '.join(keys)}, at)"
+    rows = _run_rows(docs, keys).selectExpr(
+        "*", f"min({place}) OVER (PARTITION BY anchor, content) < {place} AS again",
+        "min(content) OVER (PARTITION BY anchor) < max(content) OVER (PARTITION BY anchor) AS differ",
+        f"count(*) OVER (PARTITION BY anchor) > {MANY_CONTEXTS} AS frequent")
+    rows = stored(rows.where("again OR differ").drop("content", "differ"))
+    start = "shiftright(at, 7)"
+    spans = rows.where("again").selectExpr(f"{start} AS start", f"{start} + (at & 127) - 1 + {LENGTH} AS end", *keys)
+    spans = spans.union(_refined(_contexts(docs, rows.where("NOT again AND NOT frequent"), keys), keys))
+    frequent = rows.where("NOT again AND frequent")
+    if not frequent.isEmpty():
+        spans = spans.union(_refined_by_rows(_contexts(docs, frequent, keys), keys))
+    # Ranges come from disjoint runs, so a document has no more of them than bytes.
+    return spans.groupBy(keys).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -180,9 +254,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     unique = docs.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()
-    docs = docs.withColumn("version", F.lit(0).cast("long") if unique else F.xxhash64("text"))
-    spans = stored(_repeated_spans(docs)).withColumnsRenamed({"id": "of", "version": "v"})
-    found = docs.join(spans, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("v")), "left")
+    keys = ["id"] if unique else ["id", "version"]
+    docs = docs if unique else docs.withColumn("version", F.xxhash64("text"))
+    # One plan, so that the texts are shuffled once for both joins.
+    found = _joined(docs, _repeated_spans(docs, keys), keys, "left")
     cut = F.arrow_udf(_cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "spans")
     return found.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         cut.alias("c")).select("id", "n_bytes", "c.n_removed", "c.n_spans", "c.kept")
