@@ -33,7 +33,7 @@ GRAM = 24
 #: Bytes handled at once; a longer text is handled in overlapping pieces.
 PIECE_BYTES = 1 << 20
 #: Bytes of contexts that a task refines together, unless one anchor has more.
-TASK_BYTES = 16 << 20
+TASK_BYTES = 2 << 20
 #: Anchors with more runs than this are refined with one row per string.
 MANY_CONTEXTS = 50_000
 _AT = np.uint64((1 << 21) - 1)
