@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courierflow.llm.batches import small_batches
 from courierflow.llm.hashing import mixed, part_hashes, prefix_sums
 from courierflow.llm.scratch import stored
 
@@ -33,7 +34,7 @@ GRAM = 24
 #: Bytes handled at once; a longer text is handled in overlapping pieces.
 PIECE_BYTES = 1 << 20
 #: Bytes of contexts that a task refines together, unless one anchor has more.
-TASK_BYTES = 2 << 20
+TASK_BYTES = 1 << 20
 #: Anchors with more runs than this are refined with one row per string.
 MANY_CONTEXTS = 50_000
 _AT = np.uint64((1 << 21) - 1)
@@ -112,7 +113,7 @@ def _schema(docs: DataFrame, keys: list[str]) -> str:
 def _run_rows(docs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per run; ``at`` holds its first offset and, in the last seven bits, how many strings follow from it."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             parts = [(i, anchor, content, start.astype(np.int64) << 7 | strings)
                      for i, text in enumerate(batch.column("text"))
                      for anchor, content, start, strings in runs(np.frombuffer((text.as_py() or "").encode(), np.uint8))]
@@ -128,7 +129,7 @@ def _contexts(docs: DataFrame, open_runs: DataFrame, keys: list[str]) -> DataFra
     texts = _joined(docs, wanted, keys, "inner").select(*keys, "text", "runs")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for i, (text, found) in enumerate(zip(batch.column("text"), batch.column("runs"))):
                 data, found = text.as_py().encode(), found.values
                 starts = found.field("at").to_numpy() >> 7
@@ -180,7 +181,7 @@ def _refined(contexts: DataFrame, keys: list[str]) -> DataFrame:
             return pa.RecordBatch.from_arrays([*values, *ids], ["start", "end", *keys])
 
         size, last, kinds = 0, None, {}
-        for batch in batches:
+        for batch in small_batches(batches):
             kinds = {k: batch.schema.field(k).type for k in keys}
             for row in batch.to_pylist():
                 place = [row["anchor"], row["start"], *(row[k] for k in keys)]
@@ -201,7 +202,7 @@ def _refined(contexts: DataFrame, keys: list[str]) -> DataFrame:
 def _refined_by_rows(contexts: DataFrame, keys: list[str]) -> DataFrame:
     """The same for anchors with very many contexts: one row per string, so that buckets are spread over tasks."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             parts = []
             for i, (data, start) in enumerate(zip(batch.column("bytes"), batch.column("start"))):
                 buckets = refined_buckets(np.frombuffer(data.as_py(), np.uint8))
@@ -233,18 +234,18 @@ def _repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     return spans.groupBy(keys).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept, removed, counts = [], [], []
-    for text, found in zip(texts, spans):
-        data = (text.as_py() or "").encode()
-        cuts = merged([(s["start"], s["end"]) for s in found.as_py() or ()])
-        edges = [0, *(x for cut in cuts for x in cut), len(data)]
-        kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        removed.append(len(data) - len(kept[-1]))
-        counts.append(len(cuts))
-    return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())],
-        ["kept", "n_removed", "n_spans"])
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        rows = []
+        for text, found in zip(batch.column("text"), batch.column("spans")):
+            data = (text.as_py() or "").encode()
+            cuts = merged([(s["start"], s["end"]) for s in found.as_py() or ()])
+            edges = [0, *(x for cut in cuts for x in cut), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            rows.append((len(data), len(data) - len(kept), len(cuts), kept))
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,6 +259,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs if unique else docs.withColumn("version", F.xxhash64("text"))
     # One plan, so that the texts are shuffled once for both joins.
     found = _joined(docs, _repeated_spans(docs, keys), keys, "left")
-    cut = F.arrow_udf(_cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "spans")
-    return found.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                        cut.alias("c")).select("id", "n_bytes", "c.n_removed", "c.n_spans", "c.kept")
+    return found.select("id", "text", "spans").mapInArrow(
+        _cut, f"{_schema(docs, ['id'])}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
