@@ -53,7 +53,7 @@ def haversine_metres(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
 def tod_from_text(text: Column) -> Column:
     """``HH:MM:SS`` (hours 00-23, minutes and seconds 00-59) to seconds since midnight;
     anything else gives null."""
-    ok = text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    ok = text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     seconds = (
         F.substring(text, 1, 2).cast("int") * 3600
         + F.substring(text, 4, 2).cast("int") * 60

@@ -86,18 +86,23 @@ def reset_balances(couriers: DataFrame, payouts: DataFrame) -> DataFrame:
     )
 
 
-def balances_since_payout(couriers: DataFrame, shifts: DataFrame, orders: DataFrame, payouts: DataFrame,
-                          rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each balance is the sum of the courier's per-order amounts finalized strictly after
-    that balance's own last reset, or all of them when it was never reset."""
+def last_resets(couriers: DataFrame, payouts: DataFrame) -> DataFrame:
+    """When each balance of an undeleted courier was last paid out."""
     live = couriers.filter(~F.col("is_deleted")).select(F.col("id").alias("courier_id"))
-    resets = (
+    return (
         payouts.filter(F.col("is_valid") & F.col("target").isNotNull())
         .join(live, "courier_id", "left_semi")
         .groupBy("courier_id")
         .agg(*[F.max(F.when(_zeroes(F.col("target"), b), F.col("ts"))).alias(f"reset_{b}")
                for b in ("salary", "cash", "term")])
     )
+
+
+def balances_since_payout(couriers: DataFrame, shifts: DataFrame, orders: DataFrame, payouts: DataFrame,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each balance is the sum of the courier's per-order amounts finalized strictly after
+    that balance's own last reset, or all of them when it was never reset."""
+    resets = last_resets(couriers, payouts)
     credited = _credited(orders.filter(F.col("finalize_datetime").isNotNull()), shifts, rules)
     after = credited.join(resets, "courier_id", "left")
 
@@ -114,13 +119,15 @@ def balances_since_payout(couriers: DataFrame, shifts: DataFrame, orders: DataFr
 
 
 def courier_effects(couriers: DataFrame, accepted: DataFrame, orders_after: DataFrame, shifts: DataFrame,
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+                    rules: Rules = DEFAULT_RULES, payouts: DataFrame | None = None) -> DataFrame:
     """Courier side of the accepted order commands: busy flag and balances.
 
     A take makes its courier busy; a finalize frees the courier of the order's shift
     and pays it: salary for Success and FailureByRestaurant, takings for Success.
     The last take or finalize of a courier (by ts, seq) decides the busy flag.
     ``accepted`` holds accepted commands (seq, ts, order_id, kind, courier_id, new_status).
+    With ``payouts`` a balance is what was earned strictly after its last payout; one that was never
+    paid out keeps its stored value too.
     """
     takes = accepted.filter(F.col("kind") == "take").select(
         "courier_id", "seq", "ts", F.lit(True).alias("busy"), _zero().alias("salary_amount"),
@@ -131,18 +138,21 @@ def courier_effects(couriers: DataFrame, accepted: DataFrame, orders_after: Data
     paid = order_amounts(fin.join(o, "order_id").join(s, "session_id"), rules).select(
         "courier_id", "seq", "ts", F.lit(False).alias("busy"), "salary_amount", "cash_amount", "term_amount")
     events = takes.unionByName(paid)
-    per_courier = events.groupBy(F.col("courier_id").alias("id")).agg(
+    balances = ("salary", "cash", "term")
+    stored = couriers.select("id", "is_in_order", *balances)
+    if payouts is None:
+        last = stored.select("id", *[F.lit(None).cast("timestamp_ntz").alias(f"reset_{b}") for b in balances])
+    else:
+        last = last_resets(couriers, payouts).withColumnRenamed("courier_id", "id")
+    per_courier = events.withColumnRenamed("courier_id", "id").join(last, "id", "left").groupBy("id").agg(
         F.max_by("busy", F.struct("ts", "seq")).alias("busy"),
-        F.sum("salary_amount").alias("d_salary"), F.sum("cash_amount").alias("d_cash"),
-        F.sum("term_amount").alias("d_term"),
-    )
-    return couriers.select("id", "is_in_order", "salary", "cash", "term").join(per_courier, "id", "left").select(
-        "id",
-        F.coalesce("busy", "is_in_order").alias("is_in_order"),
-        (F.col("salary") + F.coalesce("d_salary", _zero())).alias("salary"),
-        (F.col("cash") + F.coalesce("d_cash", _zero())).alias("cash"),
-        (F.col("term") + F.coalesce("d_term", _zero())).alias("term"),
-    )
+        *[F.sum(F.when(F.col(f"reset_{b}").isNull() | (F.col("ts") > F.col(f"reset_{b}")), F.col(f"{b}_amount"))
+                .otherwise(_zero())).alias(f"d_{b}") for b in balances])
+    kept = stored.join(per_courier, "id", "left").join(last, "id", "left")
+    return kept.select(
+        "id", F.coalesce("busy", "is_in_order").alias("is_in_order"),
+        *[(F.when(F.col(f"reset_{b}").isNull(), F.col(b)).otherwise(_zero()) + F.coalesce(f"d_{b}", _zero())).alias(b)
+          for b in balances])
 
 
 def ingest_ratings(existing: DataFrame | None, new: DataFrame) -> DataFrame:

@@ -64,14 +64,19 @@ def apply_log_to_couriers(spark: SparkSession, data_dir: str, rules: Rules = DEF
     return ledger.courier_effects(t.couriers, accepted, lifecycle.orders_after(folded), shifts, rules)
 
 
-def sanction_events(t: Tables, as_of: _dt.datetime = SNAPSHOT_AT, rules: Rules = DEFAULT_RULES):
-    """Warnings (sweep at ``as_of``; accepted refusals and expiries of idle couriers) and toggles."""
+def sanction_events(t: Tables, as_of: _dt.datetime = SNAPSHOT_AT, rules: Rules = DEFAULT_RULES,
+                    folded: DataFrame | None = None):
+    """Warnings (sweep at ``as_of``; accepted refusals and expiries of idle couriers) and toggles.
+
+    ``folded`` is the order log if it was folded already.
+    """
+    folded = folded_log(t, rules) if folded is None else folded
     sweep = lifecycle.offer_expiry_sweep(t.couriers_approvals, t.delivery_orders, t.couriers, as_of, rules)
     sweep_warn = sweep.filter("courier_warned").select("courier_id").distinct().select(
         "courier_id", ts_lit(as_of).alias("ts"), F.lit(0).alias("prio"), F.lit(-1).cast("bigint").alias("seq"))
     idle = t.couriers.filter(~F.col("is_in_order")).select(F.col("id").alias("courier_id"))
     refusals = (
-        lifecycle.accepted_commands(folded_log(t, rules))
+        lifecycle.accepted_commands(folded)
         .filter(F.col("kind").isin("refuse", "expire"))
         .join(idle, "courier_id", "left_semi")
         .select("courier_id", "ts", F.lit(1).alias("prio"), "seq")

@@ -28,6 +28,10 @@ SUPERVISOR_REPORT_COLUMNS = (
 )
 
 
+#: The table of files that an export leaves beside them, partitioned by kind.
+MANIFEST = "kind string, owner_id bigint, page int, row_count bigint, filename string, creation_date date"
+
+
 def paginate_report(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Restaurant report rows split into pages of ``size`` per restaurant."""
     rows = views.restaurant_report_rows(Tables(spark, data_dir).delivery_orders).select("order_id", "restaurant_id")
@@ -72,22 +76,27 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     settled = settlement.weekly_settlement(t.delivery_orders, t.restaurants, run_date, rules)
     statements = reports.write_statements(
         settlement.settlement_statement(settled, run_date), os.path.join(root, "statement"), run_date)
-    return courier.unionByName(office).unionByName(statements)
+    path = os.path.join(root, "manifest")
+    courier.unionByName(office).unionByName(statements).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return spark.read.schema(MANIFEST).parquet(path)
 
 
 def report_outbox(spark: SparkSession, data_dir: str, run_date: _dt.date = RUN_DATE, office: str = OFFICE,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, report_dir: str | None = None) -> DataFrame:
+    """Who gets which file of an export. ``report_dir`` names an earlier export; without it the reports are written."""
     t = Tables(spark, data_dir)
-    manifest = export_reports(spark, data_dir, None, run_date, rules)
+    manifest = _manifest(spark, data_dir, report_dir, run_date, rules)
     return reports.report_outbox(manifest, t.couriers, t.restaurants, run_date, office)
 
 
 def report_catalog(spark: SparkSession, data_dir: str, kind: str = "courier", owner_id: int | None = 1,
-                   run_date: _dt.date = RUN_DATE) -> DataFrame:
-    return reports.report_catalog(export_reports(spark, data_dir, None, run_date), kind, owner_id)
+                   run_date: _dt.date = RUN_DATE, report_dir: str | None = None) -> DataFrame:
+    """Files of one kind and owner, from an earlier export or a new one."""
+    return reports.report_catalog(_manifest(spark, data_dir, report_dir, run_date), kind, owner_id)
 
 
-def settlement_statement_cells(spark: SparkSession, data_dir: str, run_date: _dt.date = RUN_DATE) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return settlement.settlement_statement(settlement.weekly_settlement(t.delivery_orders, t.restaurants, run_date),
-                                           run_date)
+def _manifest(spark: SparkSession, data_dir: str, report_dir: str | None, run_date: _dt.date,
+              rules: Rules = DEFAULT_RULES) -> DataFrame:
+    if report_dir is None:
+        return export_reports(spark, data_dir, None, run_date, rules)
+    return spark.read.schema(MANIFEST).parquet(os.path.join(report_dir, "manifest"))

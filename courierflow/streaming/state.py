@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courierflow.session import ensure_checkpoint_dir
+from courierflow.sources.tables import table_path
 
 
 def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -25,12 +26,16 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None):
-    """A file stream over the Parquet files of one table in a data folder: ``<table>.parquet``
-    and any later files ``<table>-<part>.parquet`` that land beside it."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
+    """A file stream over one table of a data folder. A table that Spark wrote is a folder of part files,
+    read as they land; a single file ``<table>.parquet`` may have later files ``<table>-<part>.parquet`` beside it."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
+        return reader.parquet(table_path(data_dir, table))
+    return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(data_dir)
 
 
 class StateTable:

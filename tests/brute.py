@@ -12,7 +12,7 @@ import duckdb
 
 FINAL = {"Success", "FailureByCourier", "FailureByRestaurant"}
 KINDS = {"create", "offer", "take", "refuse", "expire", "ready", "pick", "deliver", "finalize"}
-TOD = re.compile(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+TOD = re.compile(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\Z")
 
 
 def read(data_dir: str, table: str) -> list[dict]:
