@@ -56,6 +56,13 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _same(a, b) -> bool:
+    """Sums of doubles depend on their order in the last digits, so rounding them may part equal values."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1.1e-6)
+    return a == b
+
+
 def assert_same(spark_df, data_dir: str, sql: str, columns: list[str] | None = None) -> int:
     got = spark_df.toPandas()
     want = duck(data_dir, sql)
@@ -64,5 +71,5 @@ def assert_same(spark_df, data_dir: str, sql: str, columns: list[str] | None = N
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
     for a, b in zip(g, w):
-        assert a == b, f"\nspark: {a}\nsql:   {b}"
+        assert a == b or all(map(_same, a, b)), f"\nspark: {a}\nsql:   {b}"
     return len(g)
