@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courierflow.functions.expressions import ts_lit
 from courierflow.operators import ledger, lifecycle, locations, notifications, settlement, views
 from courierflow.rules import DEFAULT_RULES, Rules
+from courierflow.session import ensure_checkpoint_dir
 from courierflow.sources import logs
 from courierflow.sources.tables import Tables
 
@@ -58,7 +59,8 @@ def offer_expiry_sweep(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
 def apply_log_to_couriers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Busy flags and balances of every courier after the accepted takes and finalizations."""
     t = Tables(spark, data_dir)
-    folded = folded_log(t, rules)
+    ensure_checkpoint_dir(spark)
+    folded = folded_log(t, rules).checkpoint()  # read for the commands and for the orders
     shifts = logs.all_shifts(t.shifts, t.courier_requests)
     accepted = lifecycle.accepted_commands(folded).withColumnRenamed("status_after", "new_status")
     return ledger.courier_effects(t.couriers, accepted, lifecycle.orders_after(folded), shifts, rules)
