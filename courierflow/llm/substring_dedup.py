@@ -110,11 +110,23 @@ def _schema(docs: DataFrame, keys: list[str]) -> str:
     return ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
 
 
+def spread_repeats(anchor: np.ndarray, content: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Mark runs that repeat an earlier one of their document with content 0, and give them an anchor of their own.
+
+    They are known to repeat, so they need not meet all other runs of a frequent anchor.
+    """
+    key = mixed(anchor) + content
+    order = np.argsort(key, kind="stable")
+    again = np.zeros(len(key), bool)
+    again[order[1:]] = key[order[1:]] == key[order[:-1]]
+    return np.where(again, mixed(key + at.view(np.uint64)), anchor), np.where(again, np.uint64(0), content), at
+
+
 def _run_rows(docs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per run; ``at`` holds its first offset and, in the last seven bits, how many strings follow from it."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            parts = [(i, anchor, content, start.astype(np.int64) << 7 | strings)
+            parts = [(i, *spread_repeats(anchor, content, start.astype(np.int64) << 7 | strings))
                      for i, text in enumerate(batch.column("text"))
                      for anchor, content, start, strings in runs(np.frombuffer((text.as_py() or "").encode(), np.uint8))]
             if parts:
@@ -220,7 +232,7 @@ def _repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     """For each document the byte ranges that stand earlier in the corpus."""
     place = f"struct({', '.join(keys)}, at)"
     rows = _run_rows(docs, keys).selectExpr(
-        "*", f"min({place}) OVER (PARTITION BY anchor, content) < {place} AS again",
+        "*", f"content = 0 OR min({place}) OVER (PARTITION BY anchor, content) < {place} AS again",
         "min(content) OVER (PARTITION BY anchor) < max(content) OVER (PARTITION BY anchor) AS differ",
         f"count(*) OVER (PARTITION BY anchor) > {MANY_CONTEXTS} AS frequent")
     rows = stored(rows.where("again OR differ").drop("content", "differ"))
