@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def _fit_centers(vectors: DataFrame) -> dict[int, np.ndarray]:
     sample = vectors.where(draw < SAMPLE_ROWS / max(total, 1)).select("dim", "vector").toArrow()
     centers = {}
     for dim, rows in counts.items():
-        own = sample.filter(pa.compute.equal(sample["dim"], dim))["vector"]
+        own = sample.filter(pc.equal(sample["dim"], dim))["vector"]
         cells = min(MAX_CELLS, -(-rows // ROWS_PER_CELL))
         centers[dim] = spherical_kmeans(unit(_matrix(own, dim)), cells) if len(own) else np.eye(1, dim)
     return centers
