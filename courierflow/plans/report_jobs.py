@@ -7,7 +7,6 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courierflow.operators import reports, settlement, views
 from courierflow.rules import DEFAULT_RULES, Rules
