@@ -75,7 +75,8 @@ class Rules:
     # with a terminal are refused card orders.
     literal_terminal_check: bool = False
     # Upper bound of assignment rounds in the exclusive dispatch; exceeding it raises.
-    max_dispatch_rounds: int = 10000
+    # None allows as many as the number of requests can need.
+    max_dispatch_rounds: int | None = None
     labels: dict = field(default_factory=lambda: dict(STATUS_LABELS))
 
 
