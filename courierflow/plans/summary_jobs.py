@@ -1,15 +1,16 @@
-"""Summaries for the office: what couriers earn and how far they go, how long orders take, and
-which commands are refused."""
+"""Summaries for the office: what couriers earn and how far they go, how they answer offers, how long
+orders take and which statuses they pass, which commands are refused, who the clients are, and whether
+enough couriers are on shift."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courierflow.functions.expressions import haversine_metres
+from courierflow.functions.expressions import at_tod, haversine_metres
 from courierflow.operators import ledger, lifecycle
 from courierflow.plans.lifecycle_jobs import folded_log
-from courierflow.rules import DEFAULT_RULES, Rules
+from courierflow.rules import CARD, DEFAULT_RULES, SUCCESS, Rules
 from courierflow.sources.tables import Tables
 
 
@@ -79,3 +80,68 @@ def rejected_command_summary(spark: SparkSession, data_dir: str, rules: Rules =
     )
     return rejected.groupBy(F.to_date("ts").alias("day"), "kind", reason.alias("reason")).agg(
         F.count("*").alias("commands"))
+
+
+def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spending and last address of every client, known by the last ten digits of the phone."""
+    orders = Tables(spark, data_dir).delivery_orders.withColumn(
+        "digits", F.regexp_replace("client_phone", "[^0-9]", "")).filter("digits != ''")
+    success = F.col("status") == SUCCESS
+    return orders.groupBy(F.expr("right(digits, 10)").alias("client")).agg(
+        F.count("*").alias("orders"), F.count_if(success).alias("successful_orders"),
+        F.coalesce(F.sum(F.when(success, F.col("order_price"))), F.lit(0)).alias("spent"),
+        F.count_distinct("restaurant_id").alias("restaurants"),
+        F.min("creation_datetime").alias("first_order"), F.max("creation_datetime").alias("last_order"),
+        F.max_by("delivery_address", F.struct("creation_datetime", "id")).alias("last_address"))
+
+
+def hourly_dispatch_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couriers on shift and orders created per clock hour, with those for cars and card terminals."""
+    t = Tables(spark, data_dir)
+    start = at_tod(F.col("session_day"), F.col("start_time"))
+    end = at_tod(F.col("session_day"), F.coalesce("end_real_time", "end_time"))
+    first = F.date_trunc("hour", "start").cast("timestamp_ntz")
+    last = F.date_trunc("hour", F.col("end") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    on_shift = (
+        t.shifts.select("courier_id", "transport", "has_terminal", start.alias("start"), end.alias("end"))
+        .filter(F.col("start") < F.col("end"))
+        .withColumn("hour", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))))
+        .groupBy("hour").agg(
+            F.count_distinct("courier_id").alias("couriers"),
+            F.count_distinct(F.when(F.col("transport") == "Car", F.col("courier_id"))).alias("car_couriers"),
+            F.count_distinct(F.when(F.col("has_terminal"), F.col("courier_id"))).alias("terminal_couriers")))
+    created = (
+        t.delivery_orders.filter("creation_datetime IS NOT NULL")
+        .groupBy(F.date_trunc("hour", "creation_datetime").cast("timestamp_ntz").alias("hour")).agg(
+            F.count("*").alias("orders"), F.count_if("is_big_order").alias("big_orders"),
+            F.count_if(F.col("method") == CARD).alias("card_orders")))
+    return on_shift.join(created, "hour", "full").na.fill(0)
+
+
+def order_status_history(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every change of status in the order log, with the time from which and until which the status held."""
+    changes = lifecycle.accepted_commands(folded_log(Tables(spark, data_dir), rules))
+    in_order = Window.partitionBy("order_id").orderBy("ts", "seq")
+    return changes.select(
+        "seq", "order_id", "kind", F.col("status_before").alias("from_status"), F.col("status_after").alias("to_status"),
+        F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"))
+
+
+def courier_offer_responses(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Offers of every courier, how many were taken, refused or timed out, and the mean seconds to an answer."""
+    t = Tables(spark, data_dir)
+    pending = t.couriers_approvals.select(
+        "order_id", "courier_id", F.lit("offer").alias("kind"), F.col("datetime").alias("ts"),
+        F.lit(None).cast("bigint").alias("seq"), F.lit(0).alias("from_log"), F.col("datetime").alias("offered"))
+    answers = lifecycle.accepted_commands(folded_log(t, rules)).filter(
+        F.col("kind").isin("offer", "take", "refuse", "expire")).select(
+        "order_id", "courier_id", "kind", "ts", "seq", F.lit(1).alias("from_log"),
+        F.when(F.col("kind") == "offer", F.col("ts")).alias("offered"))
+    before = Window.partitionBy("order_id", "courier_id").orderBy("from_log", "ts", "seq")
+    steps = pending.unionByName(answers).filter("courier_id IS NOT NULL").withColumn(
+        "offered", F.last("offered", ignorenulls=True).over(before))
+    answered = F.col("kind").isin("take", "refuse")
+    return steps.groupBy("courier_id").agg(
+        F.count_if(F.col("kind") == "offer").alias("offers"), F.count_if(F.col("kind") == "take").alias("taken"),
+        F.count_if(F.col("kind") == "refuse").alias("refused"), F.count_if(F.col("kind") == "expire").alias("expired"),
+        F.avg(F.when(answered, _seconds(F.col("offered"), F.col("ts")))).alias("answer_seconds")).filter("offers > 0")
