@@ -54,7 +54,9 @@ def supervisor_daily_report(spark: SparkSession, data_dir: str, rules: Rules = D
 
 def format_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The office report rendered for people."""
-    return reports.format_report(supervisor_daily_report(spark, data_dir, rules), "supervisor", rules)
+    rows = reports.with_order_notes(
+        supervisor_daily_report(spark, data_dir, rules), Tables(spark, data_dir).delivery_orders)
+    return reports.format_report(rows, "supervisor", rules)
 
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: _dt.date = RUN_DATE,

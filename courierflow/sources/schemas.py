@@ -74,21 +74,6 @@ COURIER_PINGS = _schema(("seq", L), ("courier_id", L), ("location", LOCATION), (
 
 AUTH = _schema(("id", L), ("login", S), ("auth_type", S), ("roles", T.ArrayType(S)))
 
-# Payload of a create command: the new order as the restaurant sends it.
-ORDER_PAYLOAD = _schema(
-    ("restaurant_id", L), ("details", S), ("is_big_order", B), ("delivery_address", S),
-    ("address_lat", D), ("address_lng", D), ("method", S), ("courier_share", L),
-    ("order_price", L), ("cooking_time", S), ("client_phone", S), ("client_comment", S),
-)
-
-# Body of a start_shift request.
-SHIFT_BODY = _schema(
-    ("courier_id", L), ("start_time", S), ("end_time", S), ("has_terminal", B), ("transport", S),
-)
-
-# Body of a payout request.
-PAYOUT_BODY = _schema(("courier_id", L), ("all", B), ("salary", B), ("card", B), ("cash", B))
-
 TABLE_SCHEMAS = {
     "restaurants": RESTAURANTS,
     "couriers": COURIERS,

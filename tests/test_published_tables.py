@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from courierflow.functions.expressions import tod_from_text
-from courierflow.operators import ledger
+from courierflow.operators import ledger, reports
 from courierflow.plans import lifecycle_jobs, nightly, report_jobs, sql_views
 from courierflow.sources.tables import Tables
 from courierflow.streaming import jobs as streams
@@ -72,3 +72,17 @@ def test_views_hide_password_digests(spark):
 def test_times_of_day_end_with_their_seconds(spark):
     rows = spark.createDataFrame([("12:00:00",), ("12:00:00\n",), ("24:00:00",)], "t string")
     assert [r.s for r in rows.select(tod_from_text(F.col("t")).alias("s")).collect()] == [43200, None, None]
+
+
+def test_formatted_reports_read_like_the_orders(spark):
+    d = sf_dir("sf0.01")
+    orders = {r.id: r for r in Tables(spark, d).delivery_orders.collect()}
+    rows = report_jobs.format_report(spark, d).collect()
+    assert len(rows) == report_jobs.supervisor_daily_report(spark, d).count() > 0
+    for r in rows:
+        o = orders[r.order_id]
+        assert r.delivered == (str(o.delivery_datetime)[:19] if o.delivery_datetime else "not delivered")
+        assert (r.details, r.big_order) == (o.details, "yes" if o.is_big_order else "no")
+        assert r.price_roubles == o.order_price // 100
+    courier = reports.with_order_notes(report_jobs.courier_daily_report(spark, d), Tables(spark, d).delivery_orders)
+    assert {r.order_id for r in reports.format_report(courier).collect()} == {r.order_id for r in courier.collect()}
