@@ -24,8 +24,11 @@ MIN_COVERAGE = 0.2
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number each, since ids may be null or repeat. Stored rows are numbered alike in every scan."""
-    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    """The rows with a number each, since ids may be null or repeat.
+
+    They are stored, since the numbers follow how the input is split, which may change from one scan to the next.
+    """
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

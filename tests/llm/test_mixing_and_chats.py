@@ -1,6 +1,6 @@
 """Mixing of sources and rendering of chats. The chats are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 from courierflow.llm import chat
@@ -52,3 +52,32 @@ def test_pipeline_stages(spark):
     assert counts[0] == 22 and counts[1] == counts[2] == counts[0] - 1
     assert not docs.where("text LIKE '%0123456789abcdef%'").count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
+def test_stages_hold_when_the_input_is_split_anew(spark, scratch, monkeypatch):
+    copies = [prose(i, 80) for i in range(10)]
+    texts = [*copies, *copies, *[prose(100 + i, 80 + i) for i in range(40)]]
+    documents(spark, texts).coalesce(1).write.option("parquet.block.size", 4096).parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    before, found = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+
+    def then_split_anew(find):
+        def finding(*args, **more):
+            found.append(corpus_pipeline.stored(find(*args, **more)))
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+            return found[-1]
+        return finding
+
+    monkeypatch.setattr(corpus_pipeline, "similar_groups", then_split_anew(corpus_pipeline.similar_groups))
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", then_split_anew(corpus_pipeline.mix_sources))
+    try:
+        kept = [r.text for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        mix = Counter((r.source, len(r.text.split())) for r in corpus_pipeline.mixed(spark, docs, "").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(kept) == sorted(set(texts))
+    want = Counter()
+    for r in found[1].collect():
+        want[r.source, r.words] += r.copies
+    assert mix == +want
