@@ -39,6 +39,9 @@ _LETTER, _SIGN = 1, 2
 _KIND = np.zeros(256, np.uint8)
 _KIND[_SYMBOL > 0] = _LETTER
 _KIND[[ord(c) for c in DISGUISES]] = _SIGN
+#: Signs that stand for letters at the end of a word too; the others are punctuation there.
+_FINAL = np.zeros(256, bool)
+_FINAL[[ord(c) for c in DISGUISES if c not in "!|*"]] = True
 _SPACED = re.compile(rb"(?<![a-z\x80-\xff])(?:[a-z0-9@$!|+*][ ._-]){3,}[a-z0-9@$!|+*](?![a-z\x80-\xff])")
 
 
@@ -83,6 +86,12 @@ class CharacterModel:
             best = step
         return max((score + self.log[a, b, 0], word) for (a, b), (score, word) in best.items())[1]
 
+    def readings(self, token: bytes) -> bytes:
+        """The plain words a token may be: signs at its end are letters, punctuation, or a number after the word."""
+        bodies = dict.fromkeys(token.rstrip(signs) for signs in (b"!*|", b"!*+$@|", b"!*+$@|013456789"))
+        found = [self.decode(b) for b in bodies if (_KIND[np.frombuffer(b, np.uint8)] == _LETTER).any()]
+        return b" ".join(dict.fromkeys(found))
+
     def restore(self, data: bytes) -> bytes:
         """Lower-case text with its disguised tokens decoded."""
         if len(data) < 3:
@@ -95,16 +104,16 @@ class CharacterModel:
         long = np.flatnonzero(same[1:] & same[:-1] & letter[2:] & (chars[2:] < 128))
         gap = ~letter
         lone = gap[:-4] & letter[1:-3] & gap[2:-2] & letter[3:-1] & gap[4:] if len(data) > 4 else gap[:0]
-        spots = np.concatenate([odd, long])
+        final = np.flatnonzero(letter[:-1] & _FINAL[chars[1:]])
+        spots = np.concatenate([odd, long, final])
         if len(spots):
             edges = np.concatenate([[-1], np.flatnonzero(kind == 0), [len(data)]])
             at = np.unique(np.searchsorted(edges, spots, side="right"))
             out, last = [], 0
             for start, end in zip(edges[at - 1] + 1, edges[at]):
-                token = data[start:end]
-                body = token.rstrip(b"!*+$@|")  # signs after a word are punctuation
-                if _KIND[np.frombuffer(body, np.uint8)].tolist().count(_LETTER):
-                    out += [data[last:start], self.decode(body), b" "]
+                words = self.readings(data[start:end])
+                if words:
+                    out += [data[last:start], words, b" "]
                     last = end
             data = b"".join(out) + data[last:]
         if lone.any():
