@@ -69,6 +69,12 @@ def test_views_hide_password_digests(spark):
         assert "pass_hash" not in spark.table(name).columns
 
 
+def test_every_view_is_counted(spark):
+    counts = {r.view_name: r.row_count for r in sql_views.register_sql_views(spark, sf_dir("sf0.01")).collect()}
+    assert counts["eligible_orders"] > counts["eligible_orders(:courier_id)"]
+    assert {n: counts[n] for n in sql_views.VIEW_NAMES} == {n: spark.table(n).count() for n in sql_views.VIEW_NAMES}
+
+
 def test_times_of_day_end_with_their_seconds(spark):
     rows = spark.createDataFrame([("12:00:00",), ("12:00:00\n",), ("24:00:00",)], "t string")
     assert [r.s for r in rows.select(tod_from_text(F.col("t")).alias("s")).collect()] == [43200, None, None]
