@@ -2,8 +2,8 @@
 
 Fixed patterns find assignments to well-known names, access keys and long hexadecimal
 strings. On top of that the text is lexed as source or configuration: every
-``name = literal`` or ``name: literal`` becomes a pair, names that stand for other names
-pass their literal on, and a literal is reported when a sensitive name receives it
+``name = literal``, ``name := literal`` or ``name: literal`` becomes a pair, with or without
+a type after the name, names that stand for other names pass their literal on, and a literal is reported when a sensitive name receives it
 and it does not look like a word or a placeholder.
 
 Offsets count code points; ends are exclusive. Edge cases: a null text has no spans;
@@ -41,9 +41,16 @@ MIN_SCORE = 0.5
 RANDOM_BITS = 3.0
 PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxxx|\*\*\*|dummy|sample|<|\$\{|\{\{")
 
-_OPERATOR = re.compile(r"(?<![=!<>:])[:=](?!=)>?")
-_NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["']?\]?[ \t]*$""")
-_VALUE_AFTER = re.compile(r"""[ \t]*(?:(["'`])([^"'`\n]+)\1|([A-Za-z0-9+/_.=-]+))""")
+_OPERATOR = re.compile(r"(?<![=!<>:])(?::=|[:=])(?!=)>?")
+_NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["'?]?(?:\]|\[\d*\])?[ \t]*$""")
+#: What may stand between a name and ``=``: ``: str``, ``: Optional[str]``, ``: string | null``, ``: &'static str``, `` string``.
+_WORD = r"[A-Za-z_](?:\w|\.|::)*+(?:[\[<][^=\n]*[\]>])?"
+_TYPE_BEFORE = re.compile(rf"(?:(?<!:):(?!:)[ \t]*&?(?:'\w+[ \t]+)?{_WORD}(?:[ \t]*\|[ \t]*{_WORD})*|[ \t](?:string|\[\]byte))[ \t]*$")
+_TYPE_AFTER = re.compile(rf"[ \t]*{_WORD}(?:[ \t]*\|[ \t]*{_WORD})*[ \t]+=[ \t]")
+#: Type names, which never stand for a literal themselves.
+_TYPES = {"str", "string", "String", "bytes", "byte", "null", "None"}
+#: A literal may hold the other quotes, but one that begins by ending another string is code between two strings.
+_VALUE_AFTER = re.compile(r"""[ \t]*(?:(["'`])(?!["'`][ \t]*[+.,&)])((?:(?!\1)[^\n])+)\1|([A-Za-z0-9+/_.=-]+))""")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -79,20 +86,32 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / RANDOM_BITS) * (1.0 if mixed else 0.4)
 
 
+def _names_before(text: str, operator: re.Match) -> list[str]:
+    """The word before an operator and, if that word can be a type, the name declared with it."""
+    at = operator.start()
+    if operator[0] == ":" and _TYPE_AFTER.match(text, at + 1, at + 84):
+        return []  # a type follows, and the literal after it
+    ends = [at]
+    if operator[0] != ":" and (kind := _TYPE_BEFORE.search(text, max(0, at - 84), at)):
+        ends.append(kind.start())
+    found = [_NAME_BEFORE.search(text, max(0, end - 84), end) for end in ends]
+    return [name[1] for name in found if name]
+
+
 def assigned(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
     constants: dict[str, tuple[str, int, int]] = {}
     found = set()
     for m in _OPERATOR.finditer(text):
-        name = _NAME_BEFORE.search(text, max(0, m.start() - 84), m.start())
         value = _VALUE_AFTER.match(text, m.end())
-        if not name or not value:
+        names = _names_before(text, m) if value else []
+        if not names:
             continue
         group = 2 if value[1] else 3
         literal = constants.get(value[3]) if group == 3 else None
         literal = literal or (value[group], *value.span(group))
-        constants[name[1]] = literal
-        if sensitivity(name[1]) * randomness(literal[0]) >= MIN_SCORE:
+        constants.update((name, literal) for name in names if name not in _TYPES)
+        if max(map(sensitivity, names)) * randomness(literal[0]) >= MIN_SCORE:
             found.add(Span("literal", *literal[1:]))
     return sorted(found)
 
