@@ -32,8 +32,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled documents have."""
-    found = predicted_language("doc.text", fit_language_filters(docs))
+    """Drop documents without letters or in no language that the labelled documents have, if any is labelled."""
+    filters = fit_language_filters(docs)
+    if not filters.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = predicted_language("doc.text", filters)
     rows = docs.select(F.struct("*").alias("doc")).withColumn("found", found)
     return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.coverage") >= MIN_COVERAGE)).select("doc.*")
 

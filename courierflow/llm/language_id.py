@@ -28,6 +28,8 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 3000
 #: A language knows an n-gram that is in this share of its sampled texts, and in at least two.
 MIN_SHARE = 0.002
+#: With fewer texts than this, a language also knows the n-grams of a single one.
+FEW_TEXTS = 10
 #: It also needs this part of the share that the n-gram has in the language that uses it most.
 MIN_RELATIVE_SHARE = 0.1
 #: Texts whose n-grams are gathered before they are counted.
@@ -103,11 +105,12 @@ def fit_language_filters(labelled: DataFrame, text_col: str = "text", lang_col:
     shares = (
         counts.groupBy("gram", "language").agg(F.sum("texts").alias("texts"))
         .withColumn("share", F.col("texts") / size[F.col("language")])
-        .where((F.col("texts") >= 2) & (F.col("share") >= MIN_SHARE))
+        .where(((F.col("texts") >= 2) | (size[F.col("language")] < FEW_TEXTS)) & (F.col("share") >= MIN_SHARE))
     )
-    # At most one entry per language meets in a row.
+    # At most one entry per language meets in a row. An n-gram seen once takes none from other languages.
     known = shares.groupBy("gram").agg(
-        F.max("share").alias("top"), F.collect_list(F.struct("language", "share")).alias("users"))
+        F.coalesce(F.max(F.when(F.col("texts") >= 2, F.col("share"))), F.lit(0.0)).alias("top"),
+        F.collect_list(F.struct("language", "share")).alias("users"))
     known = known.select("gram", F.explode("users").alias("user"), "top").where(
         F.col("user.share") >= MIN_RELATIVE_SHARE * F.col("top")).select("gram", "user.language")
     table = known.toArrow()
