@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.llm.chat import render_chats
+from courierflow.llm.conversation_repair import COUNTS, plan_repairs, repaired_digests, repaired_turns
 from courierflow.llm.embedding_dedup import near_duplicates
 from courierflow.llm.language_id import fit_language_filters, predicted_language
 from courierflow.llm.mixing import mix_sources
 from courierflow.llm.ngram_join import similar_groups
 from courierflow.llm.packing import pack_documents
+from courierflow.llm.phrases import mine_phrases
+from courierflow.llm.piece_encoding import encode_documents
 from courierflow.llm.quality import FIELDS, text_quality
+from courierflow.llm.scratch import stored
 from courierflow.llm.secret_scan import secret_spans
 from courierflow.llm.substring_dedup import remove_repeats
 from courierflow.llm.toxicity import fit_toxicity, toxicity
@@ -106,3 +110,28 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = remove_repeats(read(spark, data_dir, "documents"))
     return rest.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """The faults, cheapest edits and repaired digest of every conversation that ``known`` lists in ``conv_id``;
+    one without turns is an empty conversation without faults."""
+    repairs = stored(plan_repairs(turns))
+    digests = repaired_digests(repaired_turns(turns, repairs))
+    found = repairs.join(digests, repairs["conv"].eqNullSafe(digests["conv"]), "left").drop(digests["conv"])
+    ids = known.select("conv_id").distinct()
+    return ids.join(found, F.col("conv_id").eqNullSafe(F.col("conv")), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_documents(read(spark, data_dir, "documents"), model_file)
+    return encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return mine_phrases(read(spark, data_dir, "documents"))
