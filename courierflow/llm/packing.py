@@ -10,7 +10,7 @@ gets one more window and is balanced anew.
 Rows are packed task by task, so there is no shuffle and memory is bounded by
 one Arrow batch and one group of windows.
 
-Edge cases: a null or empty text is a document of one end token; repeated rows
+Edge cases: a null or empty text is a document of one end token; a text may be as long as memory allows; repeated rows
 are packed once each; null ids are kept; an empty table gives an empty result.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,19 +32,23 @@ from pyspark.sql import types as T
 
 CAPACITY = 2048
 END_TOKEN = 1
-#: Windows balanced together, the longest piece that takes part, and the room left free in each
-#: window when a group is closed, so that balancing rarely needs another window.
-GROUP_WINDOWS = 32
-PIECE_TOKENS = 256
-SPARE_TOKENS = 20
+#: Windows balanced together, and the room left free in each window when a group is closed, so that
+#: balancing rarely needs another window.
+GROUP_WINDOWS = 64
+SPARE_TOKENS = 16
+#: What is left of a document stays whole, but the last part of a group is cut into small pieces, which even out the rest.
+FILLER_SHARE = 0.3
+FILLER_TOKENS = 128
 
 #: How byte-level BPE files split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of so many blanks are encoded by themselves, since the split pattern would run out of stack.
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON file, whose ids ascend in merge order."""
+def load_encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The byte-level BPE of a ``tokenizers`` JSON file, whose ids ascend in merge order, and the same for texts that are not split."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -53,7 +58,19 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     ranks = {
         bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return (tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special),
+            tiktoken.Encoding("byte-bpe-run", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}))
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """The ids of a text. A run of blanks gives its last one to the word after it, as the split pattern does."""
+    encoding, unsplit = load_encoding(tokenizer_file)
+    ids, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), unsplit.encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all")]).astype(np.uint32)
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -103,8 +120,8 @@ class _Packer:
         for s in range(0, start, cap):
             self._emit([(doc_id, s, ids[s:s + cap], total)])
         limit = GROUP_WINDOWS * (cap - min(SPARE_TOKENS, cap // 8))
-        longest = min(PIECE_TOKENS, cap)
         while start < total:
+            longest = cap if self.pooled < (1 - FILLER_SHARE) * limit else min(FILLER_TOKENS, cap)
             piece = ids[start:start + min(longest, limit - self.pooled)]
             self.pool.append((doc_id, start, piece, total))
             self.pooled += len(piece)
@@ -133,7 +150,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     schema = T.StructType([T.StructField(n, k) for n, k in zip(names, kinds)])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_file)
         end = np.array([end_token], dtype=np.uint32)
         packer = _Packer(TaskContext.get().partitionId() << 33, capacity)
         types: list[pa.DataType] = []
@@ -146,8 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         for batch in batches:
             types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3]
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                packer.add(doc_id.as_py(), np.concatenate([ids.astype(np.uint32), end]))
+                packer.add(doc_id.as_py(), np.concatenate([token_ids(text.as_py() or "", tokenizer_file), end]))
                 if len(packer.rows) >= 2000:
                     yield finished()
         if types:

@@ -2,9 +2,10 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from courierflow.llm.packing import balance, fitting_windows, pack_documents
+from courierflow.llm.packing import balance, fitting_windows, pack_documents, token_ids
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -40,3 +41,10 @@ def test_balance_is_nearly_equal_and_capacity_holds():
     assert max(totals) - min(totals) < 20 and sum(totals) == sum(sizes)
     windows = fitting_windows([60, 60, 60], 100)  # two windows would have to hold 120
     assert len(windows) == 3
+
+
+@pytest.mark.parametrize("text", [
+    " " * 1_000_000, "a" + "\t" * 300_000 + "b", "a" + " " * 20_000 + "<|endoftext|>\n" + "\n" * 20_000, "\xa0" * 15_000 + " b",
+    "x\n" + " " * 12_000 + "\u3000!" + "\x1c" * 12_000, "z" * 300_000])
+def test_long_runs_of_one_character(text):
+    assert token_ids(text, TOKENIZER).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
