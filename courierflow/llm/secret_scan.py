@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,6 +53,9 @@ _TYPE_AFTER = re.compile(rf"[ \t]*{_WORD}(?:[ \t]*\|[ \t]*{_WORD})*[ \t]+=[ \t]"
 _TYPES = {"str", "string", "String", "bytes", "byte", "null", "None"}
 #: A literal may hold the other quotes, but one that begins by ending another string is code between two strings.
 _VALUE_AFTER = re.compile(r"""[ \t]*(?:(["'`])(?!["'`][ \t]*[+.,&)])((?:(?!\1)[^\n])+)\1|([A-Za-z0-9+/_.=-]+))""")
+#: Code without quotes that is no literal: a call or an index, a name with its owner, and a plain word.
+_CODE_AFTER = re.compile(r"[ \t]*[(\[]")
+_REFERENCE = re.compile(r"[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+|[A-Za-z_.-]+")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -109,6 +114,8 @@ def assigned(text: str) -> list[Span]:
             continue
         group = 2 if value[1] else 3
         literal = constants.get(value[3]) if group == 3 else None
+        if not literal and group == 3 and (_REFERENCE.fullmatch(value[3]) or _CODE_AFTER.match(text, value.end())):
+            continue
         literal = literal or (value[group], *value.span(group))
         constants.update((name, literal) for name in names if name not in _TYPES)
         if max(map(sensitivity, names)) * randomness(literal[0]) >= MIN_SCORE:
@@ -121,7 +128,14 @@ def find_secrets(text: str | None) -> list[Span]:
     if not text:
         return []
     base = patterned(text)
-    more = [s for s in assigned(text) if not any(b.start <= s.start and s.end <= b.end for b in base)]
+    starts = sorted((s.start, s.end) for s in base)
+    reach = list(accumulate((end for _, end in starts), max))  # how far the spans up to each one extend
+
+    def covered(span: Span) -> bool:
+        before = bisect_right(starts, (span.start, math.inf))
+        return before > 0 and span.end <= reach[before - 1]
+
+    more = [s for s in assigned(text) if not covered(s)]
     return sorted(base + more, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
