@@ -1,12 +1,17 @@
 """Streaming jobs equal their batch twins over several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from courierflow.functions.expressions import ts_lit
+from courierflow.operators import lifecycle
 from courierflow.plans import dispatch_jobs, lifecycle_jobs
+from courierflow.sources.tables import Tables
 from courierflow.streaming import jobs as streams
 from tests.conftest import sf_dir
 
@@ -87,26 +92,65 @@ def test_weekly_settlement_stream_equals_batch_for_closed_weeks(spark):
     assert rows(got) == rows(closed.select(*got.columns))
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_order_status_stream_equals_fold_of_commands_behind_watermark(spark, sf):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
+def behind_watermark(t):
+    latest = t.order_commands.agg(F.max("ts")).first()[0] - dt.timedelta(minutes=10)
+    return latest, t.order_commands.filter(F.col("ts") <= ts_lit(latest))
 
-    from courierflow.functions.expressions import ts_lit
-    from courierflow.operators import lifecycle
-    from courierflow.sources.tables import Tables
 
-    d = sf_dir(sf)
-    t = Tables(spark, d)
-    got = streams.stream_order_status(spark, split_copy(d, ("order_commands",)),
-                                      tempfile.mkdtemp(prefix="courierflow-stream-"))
-    latest = t.order_commands.agg(F.max("ts")).first()[0]
-    behind = t.order_commands.filter(F.col("ts") <= ts_lit(latest - dt.timedelta(minutes=10)))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_status_stream_equals_fold_of_commands_behind_watermark(spark, sf):
+    t = Tables(spark, sf_dir(sf))
+    root = tempfile.mkdtemp(prefix="courierflow-stream-")
+    got = streams.stream_order_status(spark, sf_dir(sf), root)
+    _, behind = behind_watermark(t)
     folded = lifecycle.fold_orders(t.delivery_orders, t.couriers_approvals, behind)
     touched = behind.select(F.col("order_id").alias("id")).distinct()
     want = lifecycle.orders_after(folded).join(touched, "id", "left_semi").select(*got.columns)
     assert rows(got) == rows(want)
+    # A second run finds nothing new and applies no command twice.
+    applied = spark.read.parquet(os.path.join(root, "events"))
+    before = applied.count()
+    assert rows(streams.stream_order_status(spark, sf_dir(sf), root)) == rows(want)
+    assert spark.read.parquet(os.path.join(root, "events")).count() == before
+
+
+@pytest.mark.parametrize("files", [1, None])
+def test_offers_expire_once_and_go_back_to_the_order_stream(spark, files):
+    t = Tables(spark, sf_dir("sf0.01"))
+    d = split_by_time(sf_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="courierflow-stream-")
+    got = rows(streams.stream_offer_expiry(spark, d, root, max_files=files))
+    watermark, behind = behind_watermark(t)
+    accepted = lifecycle.accepted_commands(lifecycle.fold_orders(t.delivery_orders, t.couriers_approvals, behind)).collect()
+    limit = dt.timedelta(minutes=5)
+    answers = [(a.order_id, a.courier_id, a.ts) for a in accepted if a.kind in ("take", "refuse", "expire")]
+    want = [(o.order_id, o.courier_id, o.session_id, o.ts, o.ts + limit) for o in accepted
+            if o.kind == "offer" and o.ts + limit < watermark
+            and not any(a[:2] == (o.order_id, o.courier_id) and o.ts <= a[2] <= o.ts + limit for a in answers)]
+    assert got == sorted(want) and got
+    assert rows(streams.stream_offer_expiry(spark, d, root, max_files=files)) == got  # a restart emits nothing twice
+    if files:  # in one go the offers run out at the last moment, whose commands still wait for the watermark
+        orders = tempfile.mkdtemp(prefix="courierflow-stream-")
+        streams.stream_order_status(spark, d, orders, expiries=os.path.join(root, "expire_commands"))
+        fed = spark.read.parquet(os.path.join(orders, "events")).filter("event = 'expire' AND seq < 0")
+        assert fed.count() > 0
+
+
+def split_by_time(src: str) -> str:
+    """A data folder whose commands come in three files, none later than the next."""
+    d = tempfile.mkdtemp(prefix="courierflow-split-")
+    for t in TABLES:
+        path = os.path.join(src, f"{t}.parquet")
+        if t != "order_commands":
+            os.symlink(path, os.path.join(d, f"{t}.parquet"))
+            continue
+        table = pq.read_table(path).sort_by([("ts", "ascending"), ("seq", "ascending")])
+        step = table.num_rows // 3 + 1
+        for i in range(3):
+            name = os.path.join(d, f"{t}-{i}.parquet")
+            pq.write_table(table.slice(i * step, step), name)
+            os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read by age
+    return d
 
 
 def test_courier_totals_stream_equals_batch(spark):
