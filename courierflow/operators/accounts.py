@@ -88,7 +88,7 @@ def resolve_identities(attempts: DataFrame, restaurants: DataFrame, curators: Da
                        shifts: DataFrame, admins: DataFrame | None = None) -> DataFrame:
     """Match each login attempt ``(attempt_id, phone, pass_hash)`` to an undeleted account
     with exactly that phone and digest; the highest-priority role wins. A courier also
-    gets its open shift. Unmatched attempts get a null role."""
+    gets its open shift. Unmatched attempts get a null role. ``matches`` counts the accounts that the attempt opens."""
     parts = [("restaurant", restaurants), ("curator", curators), ("courier", couriers)]
     if admins is not None:
         parts.insert(0, ("admin", admins))
@@ -98,9 +98,9 @@ def resolve_identities(attempts: DataFrame, restaurants: DataFrame, curators: Da
             "phone", "pass_hash", F.lit(role).alias("role"), F.lit(ROLE_PRIORITY[role]).alias("prio"), "id")
         accounts = p if accounts is None else accounts.unionByName(p)
     matched = attempts.join(accounts, ["phone", "pass_hash"]).groupBy("attempt_id").agg(
-        F.min_by(F.struct("role", "id"), F.struct("prio", "id")).alias("m"))
+        F.min_by(F.struct("role", "id"), F.struct("prio", "id")).alias("m"), F.count("*").alias("matches"))
     sessions = open_sessions(shifts).select(F.col("courier_id").alias("_cid"), F.col("id").alias("session_id"))
     out = attempts.select("attempt_id").join(matched, "attempt_id", "left").select(
-        "attempt_id", F.col("m.role").alias("role"), F.col("m.id").alias("id"))
+        "attempt_id", F.col("m.role").alias("role"), F.col("m.id").alias("id"), F.coalesce("matches", F.lit(0)).alias("matches"))
     return out.join(sessions, (F.col("role") == "courier") & (F.col("id") == F.col("_cid")), "left").select(
-        "attempt_id", "role", "id", "session_id")
+        "attempt_id", "role", "id", "session_id", "matches")

@@ -36,16 +36,15 @@ def _rounded_key(*cols: str) -> Column:
 
 def route_costs(trips: DataFrame, routes: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Trip cost in metres. ``trips`` has ``from_lat, from_lng, to_lat, to_lng``; a trip
-    whose end points (rounded to 5 decimals) match a route takes the rank-1 route's
-    metres, truncated (``is_estimate`` false); any other trip is estimated as the floor
+    whose end points (rounded to 5 decimals) match a route of rank 1 takes the metres of the first
+    such route, truncated (``is_estimate`` false); any other trip is estimated as the floor
     of the great-circle distance (``is_estimate`` true)."""
     ends = ("from_lat", "from_lng", "to_lat", "to_lng")
     estimate = F.floor(
         haversine_metres(F.col("from_lat"), F.col("from_lng"), F.col("to_lat"), F.col("to_lng"), rules)).cast("bigint")
     if routes is None:
         return trips.withColumns({"cost": estimate, "is_estimate": F.lit(True)})
-    best = routes.groupBy(_rounded_key(*ends).alias("_key")).agg(
-        F.min_by("metres", F.struct("rank", "metres")).alias("_metres"))
+    best = routes.filter("rank = 1").groupBy(_rounded_key(*ends).alias("_key")).agg(F.min_by("metres", "id").alias("_metres"))
     joined = trips.withColumn("_key", _rounded_key(*ends)).join(best, "_key", "left")
     return joined.withColumns({
         "cost": F.coalesce(F.col("_metres").cast("bigint"), estimate),

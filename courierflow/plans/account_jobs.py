@@ -37,6 +37,11 @@ def route_costs(spark: SparkSession, data_dir: str, routes: DataFrame | None = N
     return geo.route_costs(trips, routes).select("order_id", "restaurant_id", "cost", "is_estimate")
 
 
+def road_trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road length of every order's trip by the routes found so far, and an estimate where there is none."""
+    return route_costs(spark, data_dir, Tables(spark, data_dir).routes)
+
+
 def geocode_orders(spark: SparkSession, data_dir: str, gazetteer: DataFrame) -> DataFrame:
     """Coordinates of every order's delivery address from a supplied gazetteer."""
     orders = Tables(spark, data_dir).delivery_orders.select("id", "delivery_address")
@@ -46,4 +51,10 @@ def geocode_orders(spark: SparkSession, data_dir: str, gazetteer: DataFrame) ->
 def resolve_identities(spark: SparkSession, data_dir: str, attempts: DataFrame) -> DataFrame:
     """Audit login attempts ``(attempt_id, phone, pass_hash)`` against the accounts."""
     t = Tables(spark, data_dir)
-    return accounts.resolve_identities(attempts, t.restaurants, t.curators, t.couriers, t.shifts)
+    return accounts.resolve_identities(attempts, t.restaurants, t.curators, t.couriers, t.shifts).drop("matches")
+
+
+def login_audit(spark: SparkSession, data_dir: str, attempts: DataFrame) -> DataFrame:
+    """Audit login attempts against all accounts, administrators first, with the number of accounts each one opens."""
+    t = Tables(spark, data_dir)
+    return accounts.resolve_identities(attempts, t.restaurants, t.curators, t.couriers, t.shifts, t.admins)

@@ -37,6 +37,8 @@ CURATORS = _schema(
 )
 
 ADMINS = CURATORS
+ROUTES = _schema(
+    ("id", L), ("from_lat", D), ("from_lng", D), ("to_lat", D), ("to_lng", D), ("metres", D), ("rank", I))
 
 SHIFTS = _schema(
     ("id", L), ("courier_id", L), ("start_time", I), ("end_time", I), ("session_day", DATE),
@@ -79,6 +81,7 @@ TABLE_SCHEMAS = {
     "couriers": COURIERS,
     "curators": CURATORS,
     "admins": ADMINS,
+    "routes": ROUTES,
     "shifts": SHIFTS,
     "delivery_orders": DELIVERY_ORDERS,
     "couriers_approvals": COURIERS_APPROVALS,

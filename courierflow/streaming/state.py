@@ -25,12 +25,9 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     return root or os.path.join(ensure_checkpoint_dir(spark), "courierflow-streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None):
-    """A file stream over one table of a data folder. A table that Spark wrote is a folder of part files,
-    read as they land; a single file ``<table>.parquet`` may have later files ``<table>-<part>.parquet`` beside it."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def _table(reader, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that Spark wrote is a folder of part files; a single file ``<table>.parquet`` may have later files
+    ``<table>-<part>.parquet`` beside it."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if files.exists(folder) and files.getFileStatus(folder).isDirectory():
@@ -38,6 +35,17 @@ def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
     return reader.option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(data_dir)
 
 
+def source(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A file stream over one table of a data folder, whose files are read as they land."""
+    reader = spark.readStream.schema(schema)
+    return _table(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, spark, data_dir, table)
+
+
+def so_far(spark: SparkSession, data_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    """All that has landed of a table that :func:`source` streams."""
+    return _table(spark.read.schema(schema), spark, data_dir, table)
+
+
 class StateTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark

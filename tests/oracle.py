@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "restaurants", "couriers", "curators", "shifts", "delivery_orders", "couriers_approvals",
     "courier_rating", "notifications", "notifications_to_couriers", "order_commands",
-    "courier_requests", "courier_pings",
+    "courier_requests", "courier_pings", "routes",
 )
 
 

@@ -46,3 +46,17 @@ def test_replay_does_not_depend_on_partitioning(spark):
     a = lifecycle.orders_after(lifecycle.fold_orders(None, None, t.order_commands))
     b = lifecycle.orders_after(lifecycle.fold_orders(None, None, t.order_commands.repartition(7, "seq")))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_bad_payload_comes_before_known_order(spark):
+    """The order exists already, but its second create command is refused for its payload, which was cut off for this test."""
+    from courierflow.operators import lifecycle
+    from courierflow.sources.tables import Tables
+
+    t = Tables(spark, sf_dir("odd"))
+    known = t.delivery_orders.limit(1).checkpoint()
+    create = known.selectExpr("1L AS seq", "creation_datetime AS ts", "id AS order_id", "'create' AS kind", "CAST(NULL AS BIGINT) AS courier_id",
+                              "CAST(NULL AS BIGINT) AS session_id", "CAST(NULL AS BOOLEAN) AS is_success",
+                              "CAST(NULL AS BOOLEAN) AS courier_fault", "CAST(NULL AS STRING) AS comment", "'{\"details\": ' AS payload")
+    refused = lifecycle.rejected_commands(lifecycle.fold_orders(known, t.couriers_approvals.limit(0), create)).collect()
+    assert [r.reason.split(":")[0] for r in refused] == ["invalid_payload"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from courierflow.functions.expressions import ts_lit
 from courierflow.operators import lifecycle
 from courierflow.plans import dispatch_jobs, lifecycle_jobs
+from courierflow.sources import logs, schemas
 from courierflow.sources.tables import Tables
 from courierflow.streaming import jobs as streams
 from tests.conftest import sf_dir
@@ -153,6 +154,20 @@ def split_by_time(src: str) -> str:
     return d
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_session_close_stream_equals_the_batch_sweep(spark, sf):
+    t = Tables(spark, sf_dir(sf))
+    root = tempfile.mkdtemp(prefix="courierflow-stream-")
+    got = rows(streams.stream_session_close(spark, sf_dir(sf), root))
+    log = t.courier_requests.filter("kind IN ('start_shift', 'end_shift')")
+    watermark = log.agg(F.max("ts")).first()[0] - dt.timedelta(minutes=10)
+    want = lifecycle.close_sessions(logs.all_shifts(t.shifts, t.courier_requests), log.filter("kind = 'end_shift'"), watermark)
+    assert got == rows(want.select(*schemas.SHIFTS.names))
+    assert rows(streams.stream_session_close(spark, sf_dir(sf), root)) == got
+    closed = spark.read.parquet(os.path.join(root, "closed"))
+    assert closed.filter("by_request").count() > 0 and closed.count() == closed.select("id").distinct().count()
+
+
 def test_courier_totals_stream_equals_batch(spark):
     d = sf_dir("odd")
     got = streams.stream_courier_totals(spark, split_copy(d, ("courier_rating", "order_commands")),
