@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from courierflow.functions.expressions import ts_lit
 from courierflow.operators import ledger, lifecycle, locations, notifications, settlement, views
+from courierflow.operators.reports import scratch_root
 from courierflow.rules import DEFAULT_RULES, Rules
 from courierflow.session import ensure_checkpoint_dir
 from courierflow.sources import logs
+from courierflow.sources.landing import land
 from courierflow.sources.tables import Tables
 
 # The snapshot instant of the sample tables and the end of their log span.
@@ -42,12 +44,18 @@ def replay_orders(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return lifecycle.orders_after(folded).select(*APPLY_COLUMNS)
 
 
-def ingest_new_orders(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return logs.ingest_new_orders(Tables(spark, data_dir).order_commands, rules)
+def ingest_new_orders(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
+    """Append the orders of valid create commands to a table, and the other payloads with their reason to its
+    quarantine; see :mod:`courierflow.sources.landing`. Returns the table."""
+    log = Tables(spark, data_dir).order_commands
+    return land(logs.ingest_new_orders(log, rules), logs.quarantined_creates(log, rules), out_dir or scratch_root(spark, "new-orders")).rows
 
 
-def ingest_shift_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.ingest_shift_requests(Tables(spark, data_dir).courier_requests)
+def ingest_shift_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the shifts of valid start requests to a table, and the other bodies with their reason to its quarantine.
+    Returns the table."""
+    log = Tables(spark, data_dir).courier_requests
+    return land(logs.ingest_shift_requests(log), logs.quarantined_shift_requests(log), out_dir or scratch_root(spark, "new-shifts")).rows
 
 
 def offer_expiry_sweep(spark: SparkSession, data_dir: str, as_of: _dt.datetime = SNAPSHOT_AT,
