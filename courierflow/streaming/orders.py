@@ -36,7 +36,8 @@ EVENTS = ("order_id bigint, event string, seq bigint, ts bigint, courier_id bigi
 STEPS = {"ready": (COOKING, READY_FOR_DELIVERY), "pick": (READY_FOR_DELIVERY, DELIVERING), "deliver": (DELIVERING, DELIVERED)}
 
 
-def _names(schema: str) -> list[str]:
+def field_names(schema: str) -> list[str]:
+    """The names in a schema written as text."""
     return [field.split()[0] for field in schema.split(", ")]
 
 
@@ -107,10 +108,10 @@ class OrderLifecycle(StatefulProcessor):
         now = timerValues.getCurrentWatermarkInMs() * 1000
         due = sorted((c[0], seq[0], c) for seq, c in self.waiting.iterator() if c[0] <= now)
         state = self.order.get() if due and self.order.exists() else None
-        order = state and dict(zip(_names(ORDER), state))
+        order = state and dict(zip(field_names(ORDER), state))
         offers = {seq[0]: offer for seq, offer in self.offers.iterator()}
         for ts, seq, command in due:
-            command = dict(zip(_names(COMMAND), command))
+            command = dict(zip(field_names(COMMAND), command))
             kind, courier = command["kind"], command["courier_id"]
             order, accepted = apply_command(order, command)
             self.waiting.removeKey((seq,))
@@ -135,26 +136,34 @@ class OrderLifecycle(StatefulProcessor):
     @staticmethod
     def _event(key, event: str, seq: int, ts: int, courier, accepted: bool, order: dict, now: int) -> Row:
         rest = [order.get(f) for f in ("status", "session_id", "take", "delivery", "finalize", "finalize_comment", "changes")]
-        return Row(*_names(EVENTS))(key[0], event, seq, ts, courier, accepted, *rest, now)
+        return Row(*field_names(EVENTS))(key[0], event, seq, ts, courier, accepted, *rest, now)
 
     def close(self) -> None:
         pass
 
 
-def order_events(commands: DataFrame, orders: DataFrame, offers: DataFrame, rules: Rules) -> DataFrame:
-    """The stream of :data:`EVENTS` for a stream of commands over the snapshots of orders and pending offers."""
+def order_states(orders: DataFrame, offers: DataFrame) -> DataFrame:
+    """``order_id`` and the state, as :data:`ORDER`, in which each order of the snapshots begins."""
     pending = offers.groupBy("order_id").agg(F.collect_list("courier_id").alias("pending"))
     snapshot = F.struct(
         "status", "session_id", micros("take_datetime").alias("take"), micros("delivery_datetime").alias("delivery"),
         micros("finalize_datetime").alias("finalize"), "finalize_comment", F.lit(0).cast("long").alias("changes"),
         F.coalesce("pending", F.array().cast("array<bigint>")).alias("pending"))
-    known = orders.join(pending, orders["id"] == pending["order_id"], "left").select(F.col("id").alias("order_id"), snapshot.alias("snapshot"))
-    valid = (F.col("kind") == "create") & decode_order_payload(F.col("payload"), rules)["reason"].isNull()
-    rows = commands.select(
-        "order_id", "seq", F.timestamp_micros(micros("ts")).alias("event_time"),
-        F.struct(micros("ts").alias("ts"), "kind", "courier_id", "session_id", "is_success", "courier_fault", "comment",
-                 valid.alias("valid")).alias("command"))
-    rows = rows.withWatermark("event_time", rules.watermark).join(known, "order_id", "left")
+    return orders.join(pending, orders["id"] == pending["order_id"], "left").select(F.col("id").alias("order_id"), snapshot.alias("snapshot"))
+
+
+def command_state(rules: Rules) -> tuple[Column, Column]:
+    """A row of the order log as :data:`COMMAND`, and its decoded payload."""
+    payload = decode_order_payload(F.col("payload"), rules)
+    valid = (F.col("kind") == "create") & payload["reason"].isNull()
+    return F.struct(micros("ts").alias("ts"), "kind", "courier_id", "session_id", "is_success", "courier_fault", "comment",
+                    valid.alias("valid")), payload
+
+
+def order_events(commands: DataFrame, orders: DataFrame, offers: DataFrame, rules: Rules) -> DataFrame:
+    """The stream of :data:`EVENTS` for a stream of commands over the snapshots of orders and pending offers."""
+    rows = commands.select("order_id", "seq", F.timestamp_micros(micros("ts")).alias("event_time"), command_state(rules)[0].alias("command"))
+    rows = rows.withWatermark("event_time", rules.watermark).join(order_states(orders, offers), "order_id", "left")
     return rows.groupBy("order_id").transformWithState(
         statefulProcessor=OrderLifecycle(rules.offer_timeout_seconds), outputStructType=EVENTS, outputMode="Append", timeMode="eventTime")
 

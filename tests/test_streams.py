@@ -168,16 +168,24 @@ def test_session_close_stream_equals_the_batch_sweep(spark, sf):
     assert closed.filter("by_request").count() > 0 and closed.count() == closed.select("id").distinct().count()
 
 
-def test_courier_totals_stream_equals_batch(spark):
-    d = sf_dir("odd")
-    got = streams.stream_courier_totals(spark, split_copy(d, ("courier_rating", "order_commands")),
-                                        tempfile.mkdtemp(prefix="courierflow-stream-"))
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_courier_totals_stream_equals_batch(spark, sf):
+    d, root = sf_dir(sf), tempfile.mkdtemp(prefix="courierflow-stream-")
+    parts = split_copy(d, ("courier_rating", "order_commands"))
+    got = streams.stream_courier_totals(spark, parts, root, max_files=1)
     rates = {r["id"]: r for r in lifecycle_jobs.courier_rating_totals(spark, d).collect()}
     money = {r["id"]: r for r in lifecycle_jobs.apply_log_to_couriers(spark, d).collect()}
-    assert got.count() > 0
+    table = rows(got)
+    assert table
     for r in got.collect():
         c = r["courier_id"]
         assert (r["current_rate_amount"], r["current_rate_count"]) == (
             rates[c]["current_rate_amount"], rates[c]["current_rate_count"])
         assert (r["is_in_order"], r["salary"], r["cash"], r["term"]) == (
             money[c]["is_in_order"], money[c]["salary"], money[c]["cash"], money[c]["term"])
+    # Couriers are published as they change, and a restart publishes nothing again.
+    published = spark.read.parquet(os.path.join(root, "totals"))
+    assert published.agg(F.max("changes")).first()[0] > 1
+    before = published.count()
+    assert rows(streams.stream_courier_totals(spark, parts, root, max_files=1)) == table
+    assert spark.read.parquet(os.path.join(root, "totals")).count() == before
