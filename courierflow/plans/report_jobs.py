@@ -4,12 +4,15 @@ export as files and the routing of those files to recipients."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courierflow.operators import reports, settlement, views
 from courierflow.rules import DEFAULT_RULES, Rules
+from courierflow.session import ensure_checkpoint_dir
 from courierflow.sources.tables import Tables
 
 RUN_DATE = _dt.date(2025, 3, 24)
@@ -26,9 +29,7 @@ SUPERVISOR_REPORT_COLUMNS = (
     "courier_salary", "creation_datetime", "finalize_datetime",
 )
 
-
-#: The table of files that an export leaves beside them, partitioned by kind.
-MANIFEST = "kind string, owner_id bigint, page int, row_count bigint, filename string, creation_date date"
+FILE_COLUMNS = ("kind", "owner_id", "page", "row_count", "filename", "creation_date")
 
 
 def paginate_report(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
@@ -61,43 +62,49 @@ def format_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: _dt.date = RUN_DATE,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write every report page as a CSV file and return the manifest of files written.
+    """Write every report page as a CSV file and return the list of files.
 
     Courier pages (one per courier and page), office pages (one per page) and one
-    statement per restaurant for the week before ``run_date``. ``out_dir`` defaults to a
+    statement per restaurant for the week before ``run_date``. A further export to the same folder writes only the
+    pages that changed; the others keep their files and dates. ``out_dir`` defaults to a
     new folder under the shared checkpoint folder.
     """
     t = Tables(spark, data_dir)
     root = out_dir or reports.scratch_root(spark, "reports")
+    written = reports.report_files(spark, root)
+    run = (written.agg(F.max("run")).first()[0] or 0) + 1
+    folder = lambda kind: os.path.join(root, kind, f"run-{run}")
     courier = reports.write_pages(
-        courier_daily_report(spark, data_dir, rules), os.path.join(root, "courier"), "courier_id", "courier", run_date)
+        courier_daily_report(spark, data_dir, rules), folder("courier"), "courier_id", "courier", run_date, written)
     office = reports.write_pages(
-        supervisor_daily_report(spark, data_dir, rules), os.path.join(root, "supervisor"), None, "supervisor",
-        run_date)
+        supervisor_daily_report(spark, data_dir, rules), folder("supervisor"), None, "supervisor", run_date, written)
     settled = settlement.weekly_settlement(t.delivery_orders, t.restaurants, run_date, rules)
     statements = reports.write_statements(
-        settlement.settlement_statement(settled, run_date), os.path.join(root, "statement"), run_date)
-    path = os.path.join(root, "manifest")
-    courier.unionByName(office).unionByName(statements).write.mode("overwrite").partitionBy("kind").parquet(path)
-    return spark.read.schema(MANIFEST).parquet(path)
+        settlement.settlement_statement(settled, run_date), folder("statement"), run_date, written)
+    courier.unionByName(office).unionByName(statements).write.mode("overwrite").partitionBy("kind").parquet(
+        os.path.join(root, "manifest", f"run={run}"))
+    return reports.report_files(spark, root).select(*FILE_COLUMNS)
 
 
 def report_outbox(spark: SparkSession, data_dir: str, run_date: _dt.date = RUN_DATE, office: str = OFFICE,
                   rules: Rules = DEFAULT_RULES, report_dir: str | None = None) -> DataFrame:
-    """Who gets which file of an export. ``report_dir`` names an earlier export; without it the reports are written."""
+    """Who gets which file of an export. ``report_dir`` names the folder of exports; see :func:`_files`."""
     t = Tables(spark, data_dir)
-    manifest = _manifest(spark, data_dir, report_dir, run_date, rules)
-    return reports.report_outbox(manifest, t.couriers, t.restaurants, run_date, office)
+    return reports.report_outbox(_files(spark, data_dir, report_dir, run_date, rules), t.couriers, t.restaurants, run_date, office)
 
 
 def report_catalog(spark: SparkSession, data_dir: str, kind: str = "courier", owner_id: int | None = 1,
                    run_date: _dt.date = RUN_DATE, report_dir: str | None = None) -> DataFrame:
-    """Files of one kind and owner, from an earlier export or a new one."""
-    return reports.report_catalog(_manifest(spark, data_dir, report_dir, run_date), kind, owner_id)
+    """Files of one kind and owner. ``report_dir`` names the folder of exports; see :func:`_files`."""
+    return reports.report_catalog(_files(spark, data_dir, report_dir, run_date), kind, owner_id)
 
 
-def _manifest(spark: SparkSession, data_dir: str, report_dir: str | None, run_date: _dt.date,
-              rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, report_dir: str | None, run_date: _dt.date,
+           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The files of the last export to ``report_dir``. If there is none, the reports are written there first. Without a
+    folder, the jobs of one application share one for each data folder and date."""
     if report_dir is None:
-        return export_reports(spark, data_dir, None, run_date, rules)
-    return spark.read.schema(MANIFEST).parquet(os.path.join(report_dir, "manifest"))
+        name = hashlib.sha256(f"{data_dir}\n{run_date}\n{rules}".encode()).hexdigest()[:16]
+        report_dir = os.path.join(ensure_checkpoint_dir(spark), "courierflow", f"reports-{name}")
+    files = reports.report_files(spark, report_dir)
+    return export_reports(spark, data_dir, report_dir, run_date, rules) if files.isEmpty() else files.select(*FILE_COLUMNS)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from courierflow.functions.expressions import tod_from_text
+from courierflow.functions.numbering import number_rows
 from courierflow.operators import ledger, reports
 from courierflow.plans import lifecycle_jobs, nightly, report_jobs, sql_views
 from courierflow.sources.tables import Tables
@@ -63,6 +64,36 @@ def test_report_files_and_their_list(spark, scratch):
     assert report_jobs.report_outbox(spark, d, report_dir=scratch).count() > 0
 
 
+def test_a_further_export_writes_only_changed_pages(spark, scratch):
+    d, data = sf_dir("sf0.001"), os.path.join(scratch, "data")
+    for name in ("delivery_orders", "shifts", "couriers", "restaurants"):
+        Tables(spark, d)[name].write.parquet(os.path.join(data, f"{name}.parquet"))
+    out = os.path.join(scratch, "out")
+    first = {r[:3]: r for r in report_jobs.export_reports(spark, data, out).collect()}
+    later = dt.date(2025, 3, 24)
+    assert {r[:3]: r for r in report_jobs.export_reports(spark, data, out, later).collect()} == first
+    page = next(r for r in first.values() if r.kind == "courier")
+    changed = spark.read.option("header", True).csv(page.filename).first().order_id
+    orders = Tables(spark, d).delivery_orders
+    orders.withColumn("delivery_address", F.when(F.col("id") == int(changed), "moved").otherwise(F.col("delivery_address"))).write.mode(
+        "overwrite").parquet(os.path.join(data, "delivery_orders.parquet"))
+    third = {r[:3]: r for r in report_jobs.export_reports(spark, data, out, later).collect()}
+    assert third.keys() == first.keys() and [k for k in first if third[k] != first[k]] == [page[:3]]
+    assert "moved" in {r.delivery_address for r in spark.read.option("header", True).csv(third[page[:3]].filename).collect()}
+
+
+def test_rows_are_numbered_by_group_however_their_keys_lie(spark):
+    keys = [*range(3000), 10 ** 15]
+    rows = [(g, k * 3 + n) for n, g in enumerate((None, 1, 2)) for k in (keys if g == 1 else keys[:5])]
+    df = spark.createDataFrame(rows, "g bigint, k bigint").repartition(5)
+    for groups, group_of in ((["g"], lambda r: r.g), (None, lambda r: 0)):
+        seen = {}
+        for r in sorted(number_rows(df, "k", "n", groups).collect(), key=lambda r: r.k):
+            seen[group_of(r)] = seen.get(group_of(r), 0) + 1
+            assert r.n == seen[group_of(r)]
+        assert sum(seen.values()) == len(rows)
+
+
 def test_views_hide_password_digests(spark):
     sql_views.register_views(spark, sf_dir("sf0.001"))
     for name in ("couriers", "restaurants", "curators", *sql_views.VIEW_NAMES):
