@@ -31,11 +31,11 @@ def idiv(a: Column, b: int | Column) -> Column:
 
 def _half_angle_asin(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
     """``asin(sqrt(h))`` of the haversine formula. ``h`` is capped at 1 because rounding
-    can push it just above, where ``asin`` is undefined."""
+    can push it just above, where ``asin`` is undefined. A missing coordinate gives null."""
     dlat = F.radians(lat2) - F.radians(lat1)
     dlng = F.radians(lng2) - F.radians(lng1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
-    return F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    return F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
 def haversine_miles(lat1: Column, lng1: Column, lat2: Column, lng2: Column,

@@ -1,14 +1,18 @@
 """Summaries for the office: what couriers earn and how far they go, how they answer offers, how long
-orders take and which statuses they pass, which commands are refused, who the clients are, and whether
-enough couriers are on shift."""
+orders take and which statuses they pass, which commands are refused, who the clients are, whether
+enough couriers are on shift, how shifts are used, and which demand to expect."""
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierflow.functions.expressions import at_tod, haversine_metres
-from courierflow.operators import ledger, lifecycle
+from courierflow.operators import activity, forecast, ledger, lifecycle
+from courierflow.operators.reports import scratch_root
 from courierflow.plans.lifecycle_jobs import folded_log
 from courierflow.rules import CARD, DEFAULT_RULES, SUCCESS, Rules
 from courierflow.sources.tables import Tables
@@ -145,3 +149,28 @@ def courier_offer_responses(spark: SparkSession, data_dir: str, rules: Rules = D
         F.count_if(F.col("kind") == "offer").alias("offers"), F.count_if(F.col("kind") == "take").alias("taken"),
         F.count_if(F.col("kind") == "refuse").alias("refused"), F.count_if(F.col("kind") == "expire").alias("expired"),
         F.avg(F.when(answered, _seconds(F.col("offered"), F.col("ts")))).alias("answer_seconds")).filter("offers > 0")
+
+
+def shift_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each shift was used: deliveries, time on the road and orders carried at once."""
+    t = Tables(spark, data_dir)
+    return activity.shift_utilisation(t.shifts, t.delivery_orders)
+
+
+def delivery_tracks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The courier's track during each delivery and the distance from its last position to the address."""
+    t = Tables(spark, data_dir)
+    return activity.delivery_tracks(t.delivery_orders, t.shifts, t.courier_pings, rules)
+
+
+def daily_operations(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The figures of each day after the order log, written as the table ``daily_operations`` under ``out_dir``."""
+    path = os.path.join(out_dir or scratch_root(spark, "daily"), "daily_operations")
+    orders = lifecycle.orders_after(folded_log(Tables(spark, data_dir), rules))
+    activity.daily_operations(orders, rules).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, start: _dt.datetime = _dt.datetime(2025, 3, 24)) -> DataFrame:
+    """Orders to expect per restaurant and hour of the week from ``start``."""
+    return forecast.demand_forecast(Tables(spark, data_dir).delivery_orders, start)
