@@ -31,6 +31,8 @@ SAMPLE_ROWS = 20_000
 ROWS_PER_CELL = 8_192
 MAX_CELLS = 1_024
 BLOCK_ROWS = 1_024
+#: Vectors that are placed in cells at a time; each may leave as many copies as it visits cells.
+PLACED_ROWS = 1_024
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -53,14 +55,19 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10) -> np.nd
     return centers
 
 
-def visits(vectors: np.ndarray, centers: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, cell and whether the cell is the row's own, for every cell that a vector takes part in."""
+def distances(centers: np.ndarray) -> np.ndarray:
+    """The distance of every two centres."""
+    return np.stack([np.linalg.norm(centers - center, axis=1) for center in centers])
+
+
+def visits(vectors: np.ndarray, centers: np.ndarray, apart: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell and whether the cell is the row's own, for every cell that a vector takes part in.
+
+    ``apart`` holds the distances of the centres."""
     near = vectors @ centers.T
     home = near.argmax(axis=1)
-    gaps = np.linalg.norm(centers[home][:, None] - centers[None], axis=2) if len(centers) <= 64 else np.sqrt(
-        np.maximum(0, 2 - 2 * (centers @ centers.T)))[home]
     to_plane = near[np.arange(len(near)), home][:, None] - near
-    inside = (to_plane <= margin * gaps + 1e-9) & (np.arange(len(centers)) < home[:, None])
+    inside = (to_plane <= margin * apart[home] + 1e-9) & (np.arange(len(centers)) < home[:, None])
     inside[np.arange(len(near)), home] = True
     rows, cells = np.nonzero(inside)
     return rows, cells, cells == home[rows]
@@ -131,18 +138,21 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
         .withColumn("dim", F.size("vector")))
     # At most MAX_CELLS centres for each length of vectors.
-    centers = rows.sparkSession.sparkContext.broadcast(_fit_centers(vectors))
+    fitted = {dim: (c, distances(c)) for dim, c in _fit_centers(vectors).items()}
+    centers = rows.sparkSession.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dims = batch.column("dim").to_numpy()
-            for dim in np.unique(dims).tolist():
-                own = batch.take(pa.array(np.flatnonzero(dims == dim)))
-                row, cell, home = visits(unit(_matrix(own.column("vector"), dim)), centers.value[dim], margin)
-                placed = own.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*placed.columns, pa.array(cell.astype(np.int32)), pa.array(home)],
-                    [*placed.schema.names, "cell", "home"])
+            for start in range(0, len(batch), PLACED_ROWS):
+                part = batch.slice(start, PLACED_ROWS)
+                dims = part.column("dim").to_numpy()
+                for dim in np.unique(dims).tolist():
+                    own = part.take(pa.array(np.flatnonzero(dims == dim)))
+                    row, cell, home = visits(unit(_matrix(own.column("vector"), dim)), *centers.value[dim], margin)
+                    placed = own.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [*placed.columns, pa.array(cell.astype(np.int32)), pa.array(home)],
+                        [*placed.schema.names, "cell", "home"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema) + ", cell int, home boolean"
     placed = vectors.mapInArrow(place, schema)

@@ -1,8 +1,8 @@
 """Reject repetitive or incompressible texts by how well they compress.
 
-Prose shrinks to about a third to two thirds under zstandard. Text that shrinks far more repeats itself;
+Text that shrinks far more under zstandard than others of its length repeats itself;
 text that hardly shrinks is encoded data or noise. Short texts always compress worse, so
-each band of lengths has its own limits. Fixed chunks are measured too: they
+each band of lengths has its own limits, fitted to the ratios of all texts of the corpus. Fixed chunks are measured too: they
 find a long document most of which is repetition although the whole looks average.
 
 Alongside the verdict come counts that quality filters use: words, symbols, repeated
@@ -19,18 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes up to which a band reaches, then the lowest and the highest ratio of plain to compressed size.
-RATIO_BANDS = (
-    (256, 0.0, 3.5),
-    (1024, 1.2, 3.5),
-    (4096, 1.4, 4.0),
-    (float("inf"), 1.6, 4.5),
-)
+#: Limits lie beyond the ratios that bound the middle nine tenths of a band, by these factors.
+OUTER_SHARE, BELOW, ABOVE = 0.05, 1.25, 1.5
+#: Limits for a band without texts. In any band they weigh as much as this many texts.
+ASSUMED, ASSUMED_TEXTS = (1.0, 4.0), 50
+#: The band of chunks; that of a whole text is the number of binary digits of its length.
+CHUNKS = 0
 CHUNK_BYTES = 4096
-#: A text fails if more than this share of its chunks lies outside the band of a chunk's length.
+#: A text fails if more than this share of its chunks lies outside the limits of chunks.
 MAX_BAD_CHUNKS = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -41,7 +40,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULT = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
-          "ratio:double,bad_chunks:double,base_failed:boolean,kept:boolean>")
+          "band:int,ratio:double,chunks:array<double>,base_failed:boolean>")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -71,13 +70,7 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def outside_band(size: int, compressed: int) -> bool:
-    ratio = size / compressed
-    low, high = next((low, high) for upto, low, high in RATIO_BANDS if size < upto)
-    return not low <= ratio <= high
-
-
-def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
+def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """The values of ``RESULT`` for one text."""
     text = text or ""
     data = text.encode()
@@ -86,25 +79,55 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
               repeated_lines(text), repeated_words(words))
     base_failed = counts[0] < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * counts[0]
     if not data:
-        return (*counts, None, None, base_failed, False)
-    whole = len(compressor.compress(data))
+        return (*counts, None, None, [], base_failed)
     # The rest after the last full chunk counts as a chunk if it is at least half as long.
     starts = range(0, max(1, len(data) - CHUNK_BYTES // 2 + 1), CHUNK_BYTES)
     chunks = [data[s:s + CHUNK_BYTES] for s in starts] if len(data) > CHUNK_BYTES else []
-    bad = sum(outside_band(len(c), len(compressor.compress(c))) for c in chunks) / max(1, len(chunks))
-    verdict = not outside_band(len(data), whole) and bad <= MAX_BAD_CHUNKS
-    return (*counts, len(data) / whole, bad, base_failed, verdict and not base_failed)
+    ratios = [len(part) / len(compressor.compress(part)) for part in (data, *chunks)]
+    return (*counts, len(data).bit_length(), ratios[0], ratios[1:], base_failed)
 
 
-def _judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     compressor = zstandard.ZstdCompressor(level=3)
-    names = [*FIELDS, "ratio", "bad_chunks", "base_failed", "kept"]
-    kinds = [*[pa.int64()] * 5, pa.float64(), pa.float64(), pa.bool_(), pa.bool_()]
+    names = [*FIELDS, "band", "ratio", "chunks", "base_failed"]
+    kinds = [*[pa.int64()] * 5, pa.int32(), pa.float64(), pa.list_(pa.float64()), pa.bool_()]
     for texts in batches:
-        columns = list(zip(*(judge(t.as_py(), compressor) for t in texts))) or [()] * len(names)
+        columns = list(zip(*(measure(t.as_py(), compressor) for t in texts))) or [()] * len(names)
         yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def text_quality(text: Column | str) -> Column:
-    """A struct of counts, compression figures, ``base_failed`` and ``kept`` for each text."""
-    return F.arrow_udf(_judged, RESULT)(text)
+    """A struct of counts, ``base_failed`` and the compression ratios of the whole and of its chunks for each text."""
+    return F.arrow_udf(_measured, RESULT)(text)
+
+
+def fit_limits(texts: DataFrame, quality: str = "quality") -> dict[int, tuple[float, float]]:
+    """The lowest and highest ratio of each band, from a column of :func:`text_quality`. Texts that fail the base rules don't count.
+
+    Ratios are rounded, so Spark keeps a bounded number of counts per band; there are no more bands than binary digits."""
+    q = F.col(quality)
+    whole = F.array(F.struct(q["band"].alias("band"), q["ratio"].alias("ratio")))
+    parts = F.transform(q["chunks"], lambda ratio: F.struct(F.lit(CHUNKS).alias("band"), ratio.alias("ratio")))
+    ratios = texts.where(~q["base_failed"]).select(F.inline(F.concat(whole, parts)))
+    bands = ratios.groupBy("band").agg(
+        F.count("*").alias("n"), F.percentile(F.round(F.least("ratio", F.lit(100.0)), 2), [OUTER_SHARE, 1 - OUTER_SHARE]).alias("outer"))
+
+    def mixed(fitted: float, assumed: float, n: int) -> float:
+        return (fitted * n + assumed * ASSUMED_TEXTS) / (n + ASSUMED_TEXTS)
+
+    return {r.band: (mixed(r.outer[0] / BELOW, ASSUMED[0], r.n), mixed(r.outer[1] * ABOVE, ASSUMED[1], r.n)) for r in bands.collect()}
+
+
+def bad_chunks(quality: Column, limits: dict[int, tuple[float, float]]) -> Column:
+    """The share of a text's chunks outside the limits."""
+    low, high = limits.get(CHUNKS, ASSUMED)
+    return F.size(F.filter(quality["chunks"], lambda r: ~r.between(low, high))) / F.greatest(F.size(quality["chunks"]), F.lit(1))
+
+
+def is_kept(quality: Column, limits: dict[int, tuple[float, float]]) -> Column:
+    """Whether a text passes the base rules and compresses like others of its length."""
+    low, high = F.lit(ASSUMED[0]), F.lit(ASSUMED[1])
+    for band, (least, most) in limits.items():
+        low, high = (F.when(quality["band"] == band, value).otherwise(rest) for value, rest in ((least, low), (most, high)))
+    return ~quality["base_failed"] & F.coalesce(quality["ratio"].between(low, high), F.lit(False)) & (
+        bad_chunks(quality, limits) <= MAX_BAD_CHUNKS)

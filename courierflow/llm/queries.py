@@ -16,7 +16,7 @@ from courierflow.llm.ngram_join import similar_groups
 from courierflow.llm.packing import pack_documents
 from courierflow.llm.phrases import mine_phrases
 from courierflow.llm.piece_encoding import encode_documents
-from courierflow.llm.quality import FIELDS, text_quality
+from courierflow.llm.quality import FIELDS, bad_chunks, fit_limits, is_kept, text_quality
 from courierflow.llm.scratch import stored
 from courierflow.llm.secret_scan import secret_spans
 from courierflow.llm.substring_dedup import remove_repeats
@@ -42,8 +42,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the verdict of the compression bands for every document."""
-    docs = read(spark, data_dir, "documents").select("doc_id", text_quality("text").alias("q"))
-    return docs.select("doc_id", *[f"q.{f}" for f in FIELDS], "q.ratio", "q.bad_chunks", "q.base_failed", "q.kept")
+    docs = stored(read(spark, data_dir, "documents").select("doc_id", text_quality("text").alias("quality")))
+    limits, quality = fit_limits(docs), F.col("quality")
+    return docs.select("doc_id", *[quality[f] for f in FIELDS], quality["ratio"], bad_chunks(quality, limits).alias("bad_chunks"),
+                       quality["base_failed"], is_kept(quality, limits).alias("kept"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
