@@ -44,8 +44,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the verdict of the compression bands for every document."""
     docs = stored(read(spark, data_dir, "documents").select("doc_id", text_quality("text").alias("quality")))
     limits, quality = fit_limits(docs), F.col("quality")
-    return docs.select("doc_id", *[quality[f] for f in FIELDS], quality["ratio"], bad_chunks(quality, limits).alias("bad_chunks"),
-                       quality["base_failed"], is_kept(quality, limits).alias("kept"))
+    return docs.select("doc_id", *[f"quality.{f}" for f in FIELDS], "quality.ratio", bad_chunks(quality, limits).alias("bad_chunks"),
+                       "quality.base_failed", is_kept(quality, limits).alias("kept"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
