@@ -13,6 +13,10 @@ from courierflow.operators.ledger import order_amounts
 from courierflow.rules import DEFAULT_RULES, FAILURE_BY_COURIER, FAILURE_BY_RESTAURANT, SUCCESS, Rules
 
 
+# Positions that one task of the delivery tracks sorts, on average.
+POSITIONS_PER_TASK = 500_000
+
+
 def _micros(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(start) if isinstance(start, str) else start, F.col(end) if isinstance(end, str) else end)
 
@@ -53,7 +57,8 @@ def delivery_tracks(orders: DataFrame, shifts: DataFrame, pings: DataFrame, rule
     was last seen.
 
     Pick-ups and deliveries are placed among the courier's positions by time. The difference of two running sums then gives the
-    figures of a delivery, so several at once cost no more than one.
+    figures of a delivery, so several at once cost no more than one. The number of tasks follows the number of positions, so that
+    the memory of one does not grow with them.
     """
     epoch = ts_lit("1970-01-01 00:00:00")
     lat, lng = F.col("location.lat"), F.col("location.lng")
@@ -66,6 +71,8 @@ def delivery_tracks(orders: DataFrame, shifts: DataFrame, pings: DataFrame, rule
     ends = [F.struct(_micros(epoch, t).alias("at"), F.lit(place).alias("place")) for t, place in (("take_datetime", 0), ("delivery_datetime", 2))]
     marks = trips.select("courier_id", F.col("id").alias("order_id"), "address_lat", "address_lng", F.explode(F.array(*ends)).alias("e"))
     rows = seen.unionByName(marks.select("courier_id", "order_id", "address_lat", "address_lng", "e.*"), allowMissingColumns=True)
+    tasks = max(int(pings.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + pings.count() // POSITIONS_PER_TASK)
+    rows = rows.repartition(tasks, "courier_id")
 
     in_time = Window.partitionBy("courier_id").orderBy("at", "place", "seq")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from courierflow.operators import activity
 from courierflow.plans import lifecycle_jobs, summary_jobs
 from courierflow.sources.tables import Tables
 from tests import brute
@@ -113,3 +114,12 @@ def test_forecast_beats_the_plain_mean_on_later_orders(spark):
               for r in rows if r.hour < start + dt.timedelta(hours=90)]
     ours, plain = map(sum, zip(*errors))
     assert ours < 0.95 * plain
+
+
+def test_tracks_take_more_tasks_for_more_positions(spark, monkeypatch):
+    t = Tables(spark, sf_dir("sf0.001"))
+    want = sorted(summary_jobs.delivery_tracks(spark, t.data_dir).select("order_id", "positions").collect())
+    monkeypatch.setattr(activity, "POSITIONS_PER_TASK", t.courier_pings.count() // 20)
+    tracks = summary_jobs.delivery_tracks(spark, t.data_dir)
+    assert tracks.rdd.getNumPartitions() >= 20
+    assert sorted(tracks.select("order_id", "positions").collect()) == want
