@@ -82,6 +82,22 @@ def test_a_further_export_writes_only_changed_pages(spark, scratch):
     assert "moved" in {r.delivery_address for r in spark.read.option("header", True).csv(third[page[:3]].filename).collect()}
 
 
+def test_tasks_write_pages_as_spark_would(spark, scratch, monkeypatch):
+    text = ['say "hi"', "a,b", "two\nlines", " spaced ", "", None, "\\", "ёж"]
+    pages = spark.createDataFrame([(o, n // 3 + 1, n % 3 + 1, t, dt.datetime(2025, 3, 1, n)) for o in (None, 1, 2) for n, t in enumerate(text)],
+                                  "owner bigint, page int, line int, note string, at timestamp_ntz")
+    found = []
+    for name in ("tasks", "spark"):
+        if name == "spark":
+            monkeypatch.setattr(reports, "_store", lambda path: None)
+        root = os.path.join(scratch, name)
+        listed = reports.write_pages(pages, root, "owner", "note", dt.date(2025, 3, 1), reports.report_files(spark, scratch)).collect()
+        files = {r.filename: [f for f in os.listdir(r.filename) if f.endswith(".csv")] for r in listed}
+        assert len(files) == 9 and all(len(names) == 1 for names in files.values())
+        found.append({os.path.relpath(d, root): open(os.path.join(d, names[0]), "rb").read() for d, names in files.items()})
+    assert found[0] == found[1]
+
+
 def test_rows_are_numbered_by_group_however_their_keys_lie(spark):
     keys = [*range(3000), 10 ** 15]
     rows = [(g, k * 3 + n) for n, g in enumerate((None, 1, 2)) for k in (keys if g == 1 else keys[:5])]
