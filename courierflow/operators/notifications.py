@@ -2,51 +2,57 @@
 
 A courier sees the messages created strictly after the courier was. That is a
 range condition, not a key, so a plain join would compare every courier with
-every message. Instead both sides get a month bucket: each message is copied
-into every month bucket from the earliest courier's month up to its own, and
-each courier joins only its own bucket, then a filter on the exact instants
-finishes the job. The copies are few (messages times months), the join is an
-equi-join that Spark can hash-partition or broadcast on its own statistics,
-and no pair is compared twice.
+every message. Instead messages lie in blocks of neighbouring ids, and a courier
+meets a block at once, together with the receipts for it. Only then do the unread
+messages of the block become rows, which no later step sorts, groups or moves, so
+a task's memory does not grow with their number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions.numbering import number_rows
 
 
-def _month(ts_col: str) -> F.Column:
-    return F.year(ts_col) * 12 + F.month(ts_col)
+#: Ids of messages in a block.
+BLOCK = 256
 
 
-def messages_after_creation(couriers: DataFrame, notifications: DataFrame) -> DataFrame:
-    """Every (courier, message) pair with the message created strictly after the courier."""
-    c = couriers.select(F.col("id").alias("courier_id"), F.col("creation_datetime").alias("c_created"))
-    c = c.withColumn("bucket", _month("c_created"))
-    lowest = c.agg(F.min("bucket").alias("lowest"))
-    n = notifications.select(
-        F.col("id").alias("notific_id"), "title", "message", F.col("creation_datetime").alias("n_created"))
-    n = n.withColumn("n_bucket", _month("n_created")).crossJoin(F.broadcast(lowest))
-    n = n.withColumn("bucket", F.explode(F.sequence(F.least("lowest", "n_bucket"), F.col("n_bucket")))).drop(
-        "lowest", "n_bucket")
-    return c.join(n, "bucket").filter(F.col("n_created") > F.col("c_created")).select(
-        "courier_id", "notific_id", "title", "message")
+def _block(notific_id: str) -> Column:
+    return F.coalesce(F.floor(F.col(notific_id) / BLOCK), F.lit(0))
 
 
 def unread_notifications(couriers: DataFrame, notifications: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Messages each courier has not read; repeated receipts act as one."""
-    seen = receipts.select("courier_id", "notific_id")
-    return messages_after_creation(couriers, notifications).join(seen, ["courier_id", "notific_id"], "left_anti")
+    """Messages created strictly after each courier that the courier has not read; repeated receipts act as one."""
+    message = F.struct(F.col("id").alias("notific_id"), "title", "message", "creation_datetime")
+    blocks = notifications.groupBy(_block("id").alias("block")).agg(
+        F.collect_list(message).alias("messages"), F.max("creation_datetime").alias("latest"))
+    seen = receipts.groupBy("courier_id", _block("notific_id").alias("block")).agg(F.collect_set("notific_id").alias("seen"))
+    met = (couriers.select(F.col("id").alias("courier_id"), F.col("creation_datetime").alias("since"))
+           .crossJoin(blocks.select("block", "latest")).where("latest > since")
+           .join(seen, ["courier_id", "block"], "left").join(blocks.drop("latest"), "block"))
+    unread = F.filter("messages", lambda m: (m["creation_datetime"] > F.col("since"))
+                      & ~F.coalesce(F.array_contains("seen", m["notific_id"]), F.lit(False)))
+    return met.select("courier_id", F.inline(unread)).drop("creation_datetime")
+
+
+def unread_pairs(couriers: DataFrame, notifications: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Courier and message of :func:`unread_notifications`, once each even if rows of couriers or messages repeat."""
+    couriers = couriers.groupBy("id").agg(F.min("creation_datetime").alias("creation_datetime"))
+    notifications = notifications.groupBy("id").agg(
+        F.max("creation_datetime").alias("creation_datetime"), *[F.lit(None).alias(c) for c in ("title", "message")])
+    return unread_notifications(couriers, notifications, receipts).select("courier_id", "notific_id")
 
 
 def mark_notifications_read(receipts: DataFrame, unread: DataFrame) -> DataFrame:
-    """Receipts after recording every unread message: one row per pair, ``is_new`` for added ones."""
-    old = receipts.select("courier_id", "notific_id", F.lit(False).alias("is_new"))
-    new = unread.select("courier_id", "notific_id", F.lit(True).alias("is_new"))
-    return old.unionByName(new).groupBy("courier_id", "notific_id").agg(F.min("is_new").alias("is_new"))
+    """Receipts after recording every unread message: one row per pair, ``is_new`` for added ones.
+
+    ``unread`` has each pair once and none with a receipt, so the two need no comparison.
+    """
+    old = receipts.select("courier_id", "notific_id").distinct().withColumn("is_new", F.lit(False))
+    return old.unionByName(unread.select("courier_id", "notific_id", F.lit(True).alias("is_new")))
 
 
 def ingest_notifications(notifications: DataFrame, new_messages: DataFrame) -> DataFrame:

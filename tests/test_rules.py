@@ -138,3 +138,20 @@ def test_unread_only_strictly_newer_and_read_twice_is_empty(spark):
     assert [r["notific_id"] for r in unread.collect()] == [3]
     after = notifications.mark_notifications_read(receipts, unread).select("courier_id", "notific_id")
     assert notifications.unread_notifications(couriers, msgs, after).count() == 0
+
+
+def test_unread_messages_are_rows_only_at_the_end(spark):
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    couriers = spark.createDataFrame([(c, day(c * 100)) for c in (0, 1, 2, 2, 9)], "id bigint, creation_datetime timestamp_ntz")
+    msgs = spark.createDataFrame([(n, f"t{n}", f"m{n}", day(n)) for n in (*range(600), 599)],
+                                 "id bigint, title string, message string, creation_datetime timestamp_ntz")
+    read = [(c, n) for c in (0, 1, 7) for n in range(0, 600, 7)]
+    receipts = spark.createDataFrame(read * 2, "courier_id bigint, notific_id bigint")
+    marked = notifications.mark_notifications_read(receipts, notifications.unread_pairs(couriers, msgs, receipts))
+    unread = {(c, n) for c in (0, 1, 2) for n in range(c * 100 + 1, 600)} - set(read)
+    assert sorted(map(tuple, marked.collect())) == sorted([(*p, False) for p in read] + [(*p, True) for p in unread])
+    listed = notifications.unread_notifications(couriers.distinct(), msgs.distinct(), receipts).collect()
+    assert sorted(map(tuple, listed)) == sorted((c, n, f"t{n}", f"m{n}") for c, n in unread)
+    # No step after the one that makes the pairs may hold them in memory.
+    steps = marked.where("is_new")._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "Aggregate" not in steps and "Join" not in steps
