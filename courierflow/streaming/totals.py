@@ -20,9 +20,12 @@ from courierflow.streaming.orders import COMMAND, ORDER, apply_command, command_
 #: What an order is worth; it comes from the snapshot or from the command that created the order.
 TERMS = "method string, order_price bigint, courier_share bigint"
 RATING = "id bigint, courier_id bigint, score bigint"
+SENT = "part string, source bigint, version bigint, live boolean, ts bigint, seq bigint, score bigint, status string, " + TERMS
 #: One credit: ``source`` is a courier, or for ``part`` pay the shift that the order belongs to. ``version`` grows with each change.
-CREDITS = (f"order_id bigint, part string, source bigint, version bigint, live boolean, ts bigint, seq bigint, score bigint, "
-           f"status string, {TERMS}")
+CREDITS = f"order_id bigint, {SENT}"
+#: All that is kept of an order, read and written as a whole, since every access from Python costs a round trip.
+STATE = (f"first struct<{ORDER}, {TERMS}>, commands array<struct<seq bigint, {COMMAND}, {TERMS}>>, rating struct<{RATING}>, "
+         f"sent array<struct<{SENT}>>")
 VALUES = "version bigint, live boolean, ts bigint, seq bigint, busy boolean, score bigint, salary bigint, cash bigint, term bigint"
 #: Sums of the live credits of a courier; ``credits`` and ``ratings`` count them, ``busy`` is that of the latest take or finalize.
 TOTALS = ("courier_id bigint, changes bigint, credits bigint, ratings bigint, score bigint, salary bigint, cash bigint, term bigint, "
@@ -31,43 +34,39 @@ TOTALS = ("courier_id bigint, changes bigint, credits bigint, ratings bigint, sc
 
 class OrderCredits(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", f"{ORDER}, {TERMS}")
-        self.commands = handle.getMapState("commands", "seq bigint", f"{COMMAND}, {TERMS}")
-        self.rating = handle.getValueState("rating", RATING)
-        self.sent = handle.getMapState("sent", "part string, source bigint", CREDITS)
+        self.order = handle.getValueState("order", STATE)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        first, commands, rating, sent = self.order.get() or (None, (), None, ())
+        commands = {seq: command for seq, *command in commands}
         for row in rows:
             if row.rating is not None:
-                if not self.rating.exists() or row.rating["id"] < self.rating.get()[0]:
-                    self.rating.update(tuple(row.rating.values()))
+                if rating is None or row.rating["id"] < rating[0]:
+                    rating = tuple(row.rating.values())
                 continue
-            if row.snapshot is not None and not self.first.exists():
-                self.first.update((*row.snapshot.values(), *row.terms.values()))
-            self.commands.updateValue((row.seq,), (*row.command.values(), *row.created.values()))
-        yield from self._changes(key[0])
-
-    def _changes(self, order_id) -> Iterator[Row]:
-        now = {(part, source): values for part, source, *values in self._credits()}
-        before = {tuple(slot): tuple(credit) for slot, credit in self.sent.iterator()}
+            if row.snapshot is not None and first is None:
+                first = (*row.snapshot.values(), *row.terms.values())
+            commands[row.seq] = (*row.command.values(), *row.created.values())
+        now = {(part, source): values for part, source, *values in self._credits(first, commands, rating)}
+        before = {(part, source): values for part, source, *values in sent}
         for slot in now.keys() | before.keys():
             old = before.get(slot)
-            new = (True, *now[slot]) if slot in now else (False,) + (None,) * 7
-            if old is None or old[4:] != new:
-                credit = (order_id, *slot, old[3] + 1 if old else 1, *new)
-                self.sent.updateValue(slot, credit)
-                yield Row(*field_names(CREDITS))(*credit)
-
-    def _credits(self) -> Iterator[tuple]:
+            new = [True, *now[slot]] if slot in now else [False] + [None] * 7
+            if old is None or old[1:] != new:
+                before[slot] = [old[0] + 1 if old else 1, *new]
+                yield Row(*field_names(CREDITS))(key[0], *slot, *before[slot])
+        self.order.update((first, [(seq, *c) for seq, c in commands.items()], rating, [(*slot, *c) for slot, c in before.items()]))
+
+    @staticmethod
+    def _credits(first: tuple | None, commands: dict, rating: tuple | None) -> Iterator[tuple]:
         """Part, source, ts, seq, score, status, method, price and share of everything the order credits."""
-        if self.rating.exists():
-            _, courier, score = self.rating.get()
+        if rating is not None:
+            _, courier, score = rating
             yield "rating", courier, None, None, score, None, None, None, None
         order, terms, paid = None, (None,) * 3, None
-        if self.first.exists():
-            state = tuple(self.first.get())
-            order, terms = dict(zip(field_names(ORDER), state)), state[-3:]
-        for ts, seq, values in sorted((tuple(c)[0], s[0], tuple(c)) for s, c in self.commands.iterator()):
+        if first is not None:
+            order, terms = dict(zip(field_names(ORDER), first)), first[-3:]
+        for ts, seq, values in sorted((c[0], seq, c) for seq, c in commands.items()):
             command = dict(zip(field_names(COMMAND), values))
             order, accepted = apply_command(order, command)
             if accepted and command["kind"] == "create":
@@ -95,7 +94,8 @@ class CourierTotals(StatefulProcessor):
         overtaken = False
         for row in rows:
             slot, new = (row.order_id, row.part, row.source), {name: row[name] for name in names}
-            old = dict(zip(names, self.credits.getValue(slot))) if self.credits.containsKey(slot) else None
+            known = row.version > 1 and self.credits.containsKey(slot)  # the first version of a credit replaces none
+            old = dict(zip(names, self.credits.getValue(slot))) if known else None
             if old and old["version"] >= new["version"]:
                 continue
             self.credits.updateValue(slot, tuple(new.values()))
