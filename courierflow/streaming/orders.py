@@ -2,8 +2,9 @@
 
 Commands wait in the state of their order until the watermark reaches their time, and are then applied by time and ``seq`` with
 the rules of the batch fold in :mod:`courierflow.operators.lifecycle`. An order's state begins with its snapshot row, which comes
-with the first command, so only orders that receive commands take up room. Each offer has a timer that reports it if it is still
-unanswered after its deadline. Times are microseconds since 1970.
+with the first command, so only orders that receive commands take up room. Offers that are still unanswered after their deadline
+are reported. An order has one timer, for whatever is due next, and its state is read and written as a whole, since every access
+from Python costs a round trip. Times are microseconds since 1970.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ORDER = ("status string, session_id bigint, take bigint, delivery bigint, finali
          "changes bigint, pending array<bigint>")
 #: An offer made by a command and not answered yet, by the ``seq`` of that command.
 OFFER = "courier_id bigint, session_id bigint, ts bigint"
+#: All that is kept of an order; ``alarm`` is its timer in milliseconds.
+STATE = (f"state struct<{ORDER}>, waiting array<struct<seq bigint, {COMMAND}>>, offers array<struct<seq bigint, {OFFER}>>, "
+         "alarm bigint")
 #: What comes out: an order after a command, or an offer that ran out (``event`` is ``timeout``).
 EVENTS = ("order_id bigint, event string, seq bigint, ts bigint, courier_id bigint, accepted boolean, status string, session_id bigint, "
           "take bigint, delivery bigint, finalize bigint, finalize_comment string, changes bigint, watermark bigint")
@@ -85,53 +89,56 @@ class OrderLifecycle(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.order = handle.getValueState("order", ORDER)
-        self.waiting = handle.getMapState("waiting", "seq bigint", COMMAND)
-        self.offers = handle.getMapState("offers", "seq bigint", OFFER)
+        self.order = handle.getValueState("order", STATE)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.order.exists()
+        kept = self.order.get()
+        state, waiting, offers, alarm = kept or (None, (), (), None)
+        waiting = {seq: command for seq, *command in waiting}
         for row in rows:
-            if not known and row.snapshot is not None:
-                self.order.update(tuple(row.snapshot.values()))
-            known = True
+            if kept is None and not waiting and row.snapshot is not None:
+                state = tuple(row.snapshot.values())
             # A copy of a command has the same seq and replaces it.
-            self.waiting.updateValue((row.seq,), tuple(row.command.values()))
-            self._wake(row.command["ts"])
+            waiting[row.seq] = tuple(row.command.values())
+        self._keep(state, waiting, {seq: offer for seq, *offer in offers}, alarm)
         return iter(())
 
-    def _wake(self, ts: int) -> None:
-        """A timer fires once the watermark is past its millisecond; commands are due when it reaches theirs."""
-        self.handle.registerTimer(ts // 1000 - 1)
+    def _keep(self, state: tuple | None, waiting: dict, offers: dict, alarm: int | None, now: int = 0) -> None:
+        """Store an order and set its timer to the next command or deadline after ``now``.
+
+        A timer fires once the watermark is past its millisecond; commands are due when it reaches theirs.
+        """
+        due = [command[0] for command in waiting.values()] + [ts + self.timeout + 1000 for *_, ts in offers.values()]
+        following = max(min(due) // 1000 - 1, now // 1000) if due else None
+        if following is not None and (alarm is None or following < alarm):
+            if alarm is not None:
+                self.handle.deleteTimer(alarm)
+            self.handle.registerTimer(following)
+            alarm = following
+        self.order.update((state, [(seq, *c) for seq, c in waiting.items()], [(seq, *o) for seq, o in offers.items()], alarm))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs() * 1000
-        due = sorted((c[0], seq[0], c) for seq, c in self.waiting.iterator() if c[0] <= now)
-        state = self.order.get() if due and self.order.exists() else None
+        state, waiting, offers, _ = self.order.get()
         order = state and dict(zip(field_names(ORDER), state))
-        offers = {seq[0]: offer for seq, offer in self.offers.iterator()}
-        for ts, seq, command in due:
-            command = dict(zip(field_names(COMMAND), command))
+        waiting = {seq: command for seq, *command in waiting}
+        offers = {seq: tuple(offer) for seq, *offer in offers}
+        for ts, seq in sorted((command[0], seq) for seq, command in waiting.items() if command[0] <= now):
+            command = dict(zip(field_names(COMMAND), waiting.pop(seq)))
             kind, courier = command["kind"], command["courier_id"]
             order, accepted = apply_command(order, command)
-            self.waiting.removeKey((seq,))
             if accepted and kind == "offer":
                 offers[seq] = (courier, command["session_id"], ts)
-                self.offers.updateValue((seq,), offers[seq])
-                self._wake(ts + self.timeout + 1000)
             elif accepted and kind in ("take", "refuse", "expire"):
-                for made in [s for s, o in offers.items() if o[0] == courier and ts <= o[2] + self.timeout]:
-                    del offers[made]
-                    self.offers.removeKey((made,))
+                offers = {s: o for s, o in offers.items() if o[0] != courier or ts > o[2] + self.timeout}
             if order:
                 order["changes"] += 1
                 yield self._event(key, kind, seq, ts, courier, accepted, order, now)
-        if due and order:
-            self.order.update(tuple(order.values()))
-        for seq, (courier, session, ts) in offers.items():
+        for seq, (courier, session, ts) in list(offers.items()):
             if ts + self.timeout < now:
-                self.offers.removeKey((seq,))
+                del offers[seq]
                 yield self._event(key, "timeout", seq, ts, courier, True, {"session_id": session}, now)
+        self._keep(order and tuple(order.values()), waiting, offers, None, now)
 
     @staticmethod
     def _event(key, event: str, seq: int, ts: int, courier, accepted: bool, order: dict, now: int) -> Row:

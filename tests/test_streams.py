@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from courierflow.operators import lifecycle
 from courierflow.plans import dispatch_jobs, lifecycle_jobs
 from courierflow.sources import logs, schemas
 from courierflow.sources.tables import Tables
-from courierflow.streaming import jobs as streams
+from courierflow.streaming import jobs as streams, orders, totals
 from tests.conftest import sf_dir
 
 TABLES = ("restaurants", "couriers", "curators", "shifts", "delivery_orders", "couriers_approvals",
@@ -189,3 +190,51 @@ def test_courier_totals_stream_equals_batch(spark, sf):
     before = published.count()
     assert rows(streams.stream_courier_totals(spark, parts, root, max_files=1)) == table
     assert spark.read.parquet(os.path.join(root, "totals")).count() == before
+
+
+class CountedState:
+    """The state of one order in memory, with the number of times it was used."""
+    def __init__(self):
+        self.value, self.uses, self.timers = None, 0, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.uses += 1
+        return self.value
+
+    def update(self, value):
+        self.uses += 1
+        self.value = value
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+    def deleteTimer(self, at):
+        self.timers.remove(at)
+
+
+def test_an_order_costs_few_state_accesses_however_many_commands_it_gets():
+    def command(seq, kind, courier=None):
+        values = dict(ts=seq * 60_000_000, kind=kind, courier_id=courier, session_id=5, is_success=None, courier_fault=None, comment=None,
+                      valid=True)
+        return SimpleNamespace(seq=seq, command=values, snapshot=None, rating=None, created=dict(method="Cash", order_price=1, courier_share=1))
+
+    # Made-up commands: one offer is refused, the next one taken, and the last one is not due yet.
+    steps = [("create", None), ("offer", 1), ("refuse", 1), ("offer", 2), ("take", 2), ("ready", None), ("pick", None), ("deliver", None)]
+    rows = [command(n + 1, *step) for n, step in enumerate(steps)]
+    state, lifecycle_of_one = CountedState(), orders.OrderLifecycle(300)
+    lifecycle_of_one.init(state)
+    list(lifecycle_of_one.handleInputRows((9,), iter(reversed(rows)), None))
+    assert state.timers == [59_999]
+    state.timers.clear()  # it fires
+    watermark = SimpleNamespace(getCurrentWatermarkInMs=lambda: 7 * 60_000)
+    events = list(lifecycle_of_one.handleExpiredTimer((9,), watermark, None))
+    assert [e.event for e in events] == [kind for kind, _ in steps[:-1]] and events[-1].status == "Delivering"
+    assert state.timers == [8 * 60_000 - 1] and state.uses == 4
+
+    state, credits = CountedState(), totals.OrderCredits()
+    credits.init(state)
+    assert [(c.part, c.source, c.version) for c in credits.handleInputRows((9,), iter(rows), None)] == [("take", 2, 1)]
+    assert not list(credits.handleInputRows((9,), iter(rows), None)) and state.uses == 4
