@@ -115,7 +115,8 @@ class OrderLifecycle(StatefulProcessor):
                 self.handle.deleteTimer(alarm)
             self.handle.registerTimer(following)
             alarm = following
-        self.order.update((state, [(seq, *c) for seq, c in waiting.items()], [(seq, *o) for seq, o in offers.items()], alarm))
+        # What was read as a row can only be written as a plain tuple.
+        self.order.update((state and tuple(state), [(seq, *c) for seq, c in waiting.items()], [(seq, *o) for seq, o in offers.items()], alarm))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs() * 1000

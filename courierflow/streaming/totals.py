@@ -55,7 +55,9 @@ class OrderCredits(StatefulProcessor):
             if old is None or old[1:] != new:
                 before[slot] = [old[0] + 1 if old else 1, *new]
                 yield Row(*field_names(CREDITS))(key[0], *slot, *before[slot])
-        self.order.update((first, [(seq, *c) for seq, c in commands.items()], rating, [(*slot, *c) for slot, c in before.items()]))
+        # What was read as rows can only be written as plain tuples.
+        self.order.update((first and tuple(first), [(seq, *c) for seq, c in commands.items()], rating and tuple(rating),
+                           [(*slot, *c) for slot, c in before.items()]))
 
     @staticmethod
     def _credits(first: tuple | None, commands: dict, rating: tuple | None) -> Iterator[tuple]:
