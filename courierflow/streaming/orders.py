@@ -3,8 +3,8 @@
 Commands wait in the state of their order until the watermark reaches their time, and are then applied by time and ``seq`` with
 the rules of the batch fold in :mod:`courierflow.operators.lifecycle`. An order's state begins with its snapshot row, which comes
 with the first command, so only orders that receive commands take up room. Offers that are still unanswered after their deadline
-are reported. An order has one timer, for whatever is due next, and its state is read and written as a whole, since every access
-from Python costs a round trip. Times are microseconds since 1970.
+are reported. An order has one timer, for whatever is due next, and its state is read and written as a whole, together with those of
+neighbouring orders (:mod:`courierflow.streaming.blocks`). Times are microseconds since 1970.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from courierflow.rules import (
     FAILURE_BY_RESTAURANT, FINAL_STATUSES, READY_FOR_DELIVERY, SUCCESS, Rules,
 )
 from courierflow.sources.logs import decode_order_payload
+from courierflow.streaming.blocks import Blocks, by_block
 
 COMMAND = ("ts bigint, kind string, courier_id bigint, session_id bigint, is_success boolean, courier_fault boolean, "
            "comment string, valid boolean")
@@ -172,8 +173,9 @@ def order_events(commands: DataFrame, orders: DataFrame, offers: DataFrame, rule
     """The stream of :data:`EVENTS` for a stream of commands over the snapshots of orders and pending offers."""
     rows = commands.select("order_id", "seq", F.timestamp_micros(micros("ts")).alias("event_time"), command_state(rules)[0].alias("command"))
     rows = rows.withWatermark("event_time", rules.watermark).join(order_states(orders, offers), "order_id", "left")
-    return rows.groupBy("order_id").transformWithState(
-        statefulProcessor=OrderLifecycle(rules.offer_timeout_seconds), outputStructType=EVENTS, outputMode="Append", timeMode="eventTime")
+    return by_block(rows, "order_id").transformWithState(
+        statefulProcessor=Blocks(OrderLifecycle(rules.offer_timeout_seconds), "order_id"), outputStructType=EVENTS, outputMode="Append",
+        timeMode="eventTime")
 
 
 def latest_orders(events: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row, functions as F
 
 from courierflow.functions.expressions import ts_lit
 from courierflow.operators import lifecycle
 from courierflow.plans import dispatch_jobs, lifecycle_jobs
 from courierflow.sources import logs, schemas
 from courierflow.sources.tables import Tables
-from courierflow.streaming import jobs as streams, orders, totals
+from courierflow.streaming import blocks, jobs as streams, orders, totals
 from tests.conftest import sf_dir
 
 TABLES = ("restaurants", "couriers", "curators", "shifts", "delivery_orders", "couriers_approvals",
@@ -238,3 +238,21 @@ def test_an_order_costs_few_state_accesses_however_many_commands_it_gets():
     credits.init(state)
     assert [(c.part, c.source, c.version) for c in credits.handleInputRows((9,), iter(rows), None)] == [("take", 2, 1)]
     assert not list(credits.handleInputRows((9,), iter(rows), None)) and state.uses == 4
+
+
+def test_neighbouring_orders_share_their_state_accesses_and_timer():
+    def create(order_id, minute):  # made up
+        values = dict(ts=minute * 60_000_000, kind="create", courier_id=None, session_id=None, is_success=None, courier_fault=None, comment=None,
+                      valid=True)
+        return Row(order_id=order_id, seq=order_id, command=values, snapshot=None)
+
+    state, together = CountedState(), blocks.Blocks(orders.OrderLifecycle(300), "order_id")
+    together.init(state)
+    watermark = SimpleNamespace(getCurrentWatermarkInMs=lambda: 50 * 60_000)
+    rows = [create(n, n) for n in range(1, 101)]
+    assert not list(together.handleInputRows((0,), iter(rows[::2]), None))
+    assert not list(together.handleInputRows((0,), iter(rows[1::2]), None))
+    assert state.timers == [59_999] and state.uses == 4
+    state.timers.clear()  # it fires
+    assert [e.order_id for e in together.handleExpiredTimer((0,), watermark, None)] == [*range(1, 51, 2), *range(2, 51, 2)]
+    assert state.timers == [51 * 60_000 - 1] and state.uses == 6
